@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import re
+
+from pyspark.sql import types as T
 from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
 
 
@@ -42,7 +45,36 @@ PRODUCT_COLUMNS = [c for c, _ in DATASET_DECLARATIONS["products"]]
 STRICT_ORDER_COLUMNS = [c for c in ORDER_COLUMNS if c != "product_id"]
 
 
+# Plain type names resolved without a running session.
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "float": T.FloatType(),
+    "int": T.IntegerType(),
+    "integer": T.IntegerType(),
+    "bigint": T.LongType(),
+    "long": T.LongType(),
+    "smallint": T.ShortType(),
+    "short": T.ShortType(),
+    "tinyint": T.ByteType(),
+    "byte": T.ByteType(),
+    "boolean": T.BooleanType(),
+    "binary": T.BinaryType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+_DECIMAL = re.compile(r"^decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)$")
+
+
 def _spark_type(type_string: str) -> DataType:
+    """A Spark type from its name; nested types go through Spark's DDL parser (needs a session)."""
+    name = type_string.strip().lower()
+    if name in _SIMPLE_TYPES:
+        return _SIMPLE_TYPES[name]
+    m = _DECIMAL.match(name)
+    if m:
+        return T.DecimalType(int(m.group(1)), int(m.group(2)))
     return _parse_datatype_string(type_string)
 
 

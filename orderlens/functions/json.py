@@ -3,13 +3,17 @@
 These classify a line without a Python UDF: ``try_parse_json`` tells valid JSON
 from broken text, ``json_object_keys`` lists the top-level names of an object,
 and ``schema_of_variant`` reports each field's JSON type.
+
+Parsing is the expensive part, so :func:`with_record_check` parses each line
+once into helper columns in one projection and derives every rule from those
+columns in the next; written inline, each rule would parse the text again.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.orders import is_blank
@@ -19,6 +23,10 @@ from orderlens.functions.orders import is_blank
 TEXT_TYPES = ("STRING", "VOID")
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "VOID")
 
+_TEXT = "_json_text"
+_VALUE = "_json_value"
+_KEYS = "_json_keys"
+
 
 def json_value(text: Column) -> Column:
     """The text parsed as a VARIANT, or NULL when it is not valid JSON."""
@@ -40,41 +48,62 @@ def is_object(text: Column) -> Column:
     return object_keys(text).isNotNull()
 
 
-def has_fields(text: Column, fields: list[str]) -> Column:
-    """The object holds every named field (names matched exactly)."""
-    keys = object_keys(text)
-    return reduce(lambda a, b: a & b, [F.array_contains(keys, f) for f in fields])
-
-
-def field_type(value: Column, field: str) -> Column:
-    """JSON type of a top-level field of a VARIANT object (NULL when absent)."""
-    return F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
-
-
-def _type_ok(value: Column, field: str, numeric: bool) -> Column:
-    t = field_type(value, field)
+def _type_ok(type_name: Column, numeric: bool) -> Column:
     if numeric:
-        return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
-    return t.isin(*TEXT_TYPES)
+        return type_name.isin(*NUMBER_TYPES) | type_name.startswith("DECIMAL")
+    return type_name.isin(*TEXT_TYPES)
 
 
-def field_types_ok(value: Column, fields: list[str], numeric: set[str] | frozenset[str] = frozenset()) -> Column:
-    """Every named field is a JSON string or null, or a number or null for ``numeric`` fields."""
-    return reduce(lambda a, b: a & b, [_type_ok(value, f, f in numeric) for f in fields])
+def _all(cols: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, cols)
 
 
-def line_rejection(text: Column, fields: list[str], numeric: set[str] | frozenset[str] = frozenset()) -> Column:
-    """First rule a raw JSON record line fails, or NULL when it is a valid record.
+def with_record_check(
+    df: DataFrame,
+    text: Column,
+    fields: list[str],
+    numeric: set[str] | frozenset[str] = frozenset(),
+    alias: str = "reason",
+) -> DataFrame:
+    """Add ``alias``: the first rule the JSON record text fails, or NULL for a valid record.
 
     Rules in order: ``empty`` (blank), ``malformed`` (not valid JSON),
-    ``not_object``, ``missing_field`` (a named field is absent) and
-    ``wrong_type`` (a field is not of its JSON type).
+    ``not_object``, ``missing_field`` (a named field is absent, names matched
+    exactly) and ``wrong_type`` (a ``numeric`` field is not a number or null,
+    another field not a string or null).  Extra fields are allowed.
     """
-    value = json_value(text)
-    return (
-        F.when(is_blank(text), F.lit("empty"))
-        .when(~is_valid_json(text), F.lit("malformed"))
-        .when(~is_object(text), F.lit("not_object"))
-        .when(~has_fields(text, fields), F.lit("missing_field"))
-        .when(value.isNotNull() & ~field_types_ok(value, fields, numeric), F.lit("wrong_type"))
+    parsed = df.withColumn(_TEXT, text).withColumn(_VALUE, json_value(F.col(_TEXT))).withColumn(
+        _KEYS, object_keys(F.col(_TEXT))
+    )
+    types = {f: f"_json_type_{i}" for i, f in enumerate(fields)}
+    typed = parsed.select(
+        "*",
+        *[
+            F.schema_of_variant(F.try_variant_get(F.col(_VALUE), f"$.{f}", "variant")).alias(types[f])
+            for f in fields
+        ],
+    )
+    value, keys = F.col(_VALUE), F.col(_KEYS)
+    present = _all([F.array_contains(keys, f) for f in fields])
+    well_typed = _all([_type_ok(F.col(types[f]), f in numeric) for f in fields])
+    reason = (
+        F.when(is_blank(F.col(_TEXT)), F.lit("empty"))
+        .when(value.isNull() & keys.isNull(), F.lit("malformed"))
+        .when(keys.isNull(), F.lit("not_object"))
+        .when(~present, F.lit("missing_field"))
+        .when(value.isNotNull() & ~well_typed, F.lit("wrong_type"))
+    )
+    return typed.withColumn(alias, reason).drop(_TEXT, _VALUE, _KEYS, *types.values())
+
+
+def with_json_shape(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_blank``, ``_valid`` and ``_object`` flags, parsing the text once per row."""
+    parsed = df.withColumn(_TEXT, text).withColumn(_VALUE, json_value(F.col(_TEXT))).withColumn(
+        _KEYS, object_keys(F.col(_TEXT))
     )
+    return parsed.select(
+        "*",
+        F.coalesce(is_blank(F.col(_TEXT)), F.lit(False)).alias("_blank"),
+        (F.col(_VALUE).isNotNull() | F.col(_KEYS).isNotNull()).alias("_valid"),
+        F.col(_KEYS).isNotNull().alias("_object"),
+    ).drop(_TEXT, _VALUE, _KEYS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS, ORDER_SCHEMA, STRICT_ORDER_COLUMNS
-from orderlens.functions.json import field_types_ok, has_fields, json_value
+from orderlens.functions.json import with_record_check
 from orderlens.functions.orders import order_instant
 from orderlens.operators.sequence import with_running
 
@@ -47,14 +47,16 @@ def decode_orders_strict(messages: DataFrame, keep: list[str] | None = None) ->
     included, are ignored.
     """
     keep = MESSAGE_KEYS if keep is None else keep
-    text = message_text()
-    value = json_value(text)
-    numeric = {"price"}
-    complete = has_fields(text, STRICT_ORDER_COLUMNS) & field_types_ok(value, STRICT_ORDER_COLUMNS, numeric)
-    parsed = F.from_json(text, ORDER_SCHEMA)
-    return messages.where(F.coalesce(complete, F.lit(False))).select(
-        *keep, *[parsed[c].alias(c) for c in STRICT_ORDER_COLUMNS]
+    checked = with_record_check(
+        messages.select(*keep, message_text().alias("_text")),
+        F.col("_text"),
+        STRICT_ORDER_COLUMNS,
+        frozenset({"price"}),
+        alias="_rejected",
     )
+    kept = checked.where(F.col("_text").isNotNull() & F.col("_rejected").isNull())
+    parsed = F.from_json(F.col("_text"), ORDER_SCHEMA)
+    return kept.select(*keep, *[parsed[c].alias(c) for c in STRICT_ORDER_COLUMNS])
 
 
 def distinct_decoded_orders(decoded: DataFrame) -> DataFrame:

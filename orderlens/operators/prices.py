@@ -22,20 +22,26 @@ from orderlens.operators.sequence import with_previous
 CHANGE_LABELS = ("rice", "fall")
 
 
-def price_order(order_key: Column | None = None) -> list[Column]:
-    """Oldest-first order of a product's rows: date text (or ``order_key``), order id, price, the rest."""
+def price_order(order_key: Column | None = None, columns: list[str] | None = None) -> list[Column]:
+    """Oldest-first order of a product's rows: date text (or ``order_key``), order id, price, the rest.
+
+    ``columns`` limits the tie-breaking columns to those a frame has (all order
+    columns by default); NULLs sort first everywhere.
+    """
+    present = ORDER_COLUMNS if columns is None else [c for c in ORDER_COLUMNS if c in columns]
     first = F.col("order_date") if order_key is None else order_key
-    rest = [c for c in ORDER_COLUMNS if c not in ("product_id", "order_date")]
     keys = [first.asc_nulls_first()]
     if order_key is not None:
         keys.append(F.col("order_date").asc_nulls_first())
-    rest_order = ["order_id", "price"] + [c for c in rest if c not in ("order_id", "price")]
+    rest = [c for c in present if c not in ("product_id", "order_date")]
+    rest_order = [c for c in ("order_id", "price") if c in rest] + [c for c in rest if c not in ("order_id", "price")]
     return keys + [F.col(c).asc_nulls_first() for c in rest_order]
 
 
 def previous_prices(orders: DataFrame, order_key: Column | None = None, segments: int | None = None) -> DataFrame:
     """Add ``previous_price``: the price of the product's previous row, 0.0 before the first."""
-    return with_previous(orders, "product_id", price_order(order_key), "price", "previous_price", 0.0, segments)
+    order = price_order(order_key, orders.columns)
+    return with_previous(orders, "product_id", order, "price", "previous_price", 0.0, segments)
 
 
 def _changes(with_prev: DataFrame, labels: tuple[str, str]) -> DataFrame:
