@@ -122,3 +122,54 @@ def out_of_order_messages(messages: DataFrame, segments: int | None = None) -> D
         "timestamp",
         (_seconds(F.col("_latest_before")) - _seconds(F.col("timestamp"))).alias("behind_seconds"),
     )
+
+
+def late_message_drops(
+    decoded: DataFrame,
+    delay_seconds: int = 20,
+    size: str = "5 minutes",
+    slide: str = "1 minute",
+    segments: int | None = None,
+) -> DataFrame:
+    """Per location: messages a watermarked window stream on order time drops as too late.
+
+    The stream windows each message on its order's own instant (its
+    ``order_date``) and sees messages in the order they reached the topic
+    (record time, then partition and offset).  The watermark a message meets is
+    the latest order instant among messages that arrived before it, minus
+    ``delay_seconds``; each of its windows whose end is at or behind the
+    watermark is already closed and leaves the message out.
+
+    ``late_messages`` counts messages left out of every window they fall in,
+    ``dropped_window_rows`` counts (message, window) pairs left out, and
+    ``max_behind_seconds`` is the largest gap between the watermark and a
+    dropped message's order instant.  Messages without a parsable date have no
+    event time and are not counted.  The running maximum over arrival order is
+    a balanced ordered scan, so the whole topic is one group without being one
+    task.
+    """
+    timed = decoded.withColumn("_event", order_instant("order_date")).withColumn("_all", F.lit(1))
+    scanned = with_running(
+        timed,
+        "_all",
+        [F.col("timestamp").asc_nulls_first(), F.col("partition").asc_nulls_first(), F.col("offset").asc_nulls_first()],
+        {"_latest_before": ("max", F.col("_event"))},
+        inclusive=False,
+        segments=segments,
+    )
+    watermark = F.col("_latest_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    windows = scanned.where(F.col("_event").isNotNull()).select(
+        "partition", "offset", "location", "_event",
+        watermark.alias("_watermark"),
+        F.window("_event", size, slide).alias("_window"),
+    )
+    per_message = windows.groupBy("partition", "offset", "location", "_event", "_watermark").agg(
+        F.count(F.lit(1)).alias("_windows"),
+        F.count_if(F.col("_window.end") <= F.col("_watermark")).alias("_closed"),
+    )
+    late = per_message.where(F.col("_closed") > 0)
+    return late.groupBy("location").agg(
+        F.count_if(F.col("_closed") == F.col("_windows")).alias("late_messages"),
+        F.sum("_closed").alias("dropped_window_rows"),
+        F.max(_seconds(F.col("_watermark")) - _seconds(F.col("_event"))).alias("max_behind_seconds"),
+    )

@@ -30,12 +30,11 @@ def price_order(order_key: Column | None = None, columns: list[str] | None = Non
     """
     present = ORDER_COLUMNS if columns is None else [c for c in ORDER_COLUMNS if c in columns]
     first = F.col("order_date") if order_key is None else order_key
-    keys = [first.asc_nulls_first()]
-    if order_key is not None:
-        keys.append(F.col("order_date").asc_nulls_first())
-    rest = [c for c in present if c not in ("product_id", "order_date")]
+    # With an order key the date text is just another tie-breaking column.
+    skip = ("product_id", "order_date") if order_key is None else ("product_id",)
+    rest = [c for c in present if c not in skip]
     rest_order = [c for c in ("order_id", "price") if c in rest] + [c for c in rest if c not in ("order_id", "price")]
-    return keys + [F.col(c).asc_nulls_first() for c in rest_order]
+    return [first.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest_order]
 
 
 def previous_prices(orders: DataFrame, order_key: Column | None = None, segments: int | None = None) -> DataFrame:

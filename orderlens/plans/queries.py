@@ -322,6 +322,12 @@ def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_lateness(decoded)
 
 
+def late_message_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location: messages an order-time window stream would drop as behind its 20-second watermark."""
+    decoded = messages.decode_orders(_messages(spark, folder), keep=["partition", "offset", "timestamp"])
+    return messages.late_message_drops(decoded)
+
+
 def _decoded_with_time(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_orders(_messages(spark, folder), keep=["timestamp"])
 
