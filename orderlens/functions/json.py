@@ -4,9 +4,10 @@ These classify a line without a Python UDF: ``try_parse_json`` tells valid JSON
 from broken text, ``json_object_keys`` lists the top-level names of an object,
 and ``schema_of_variant`` reports each field's JSON type.
 
-Parsing is the expensive part, so :func:`with_record_check` parses each line
-once into helper columns in one projection and derives every rule from those
-columns in the next; written inline, each rule would parse the text again.
+Parsing is the expensive part, so each line is parsed once into helper
+columns (its keys, and its named fields as VARIANT values) and every rule is
+derived from those columns; written inline, each rule would parse the text
+again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from orderlens.functions.orders import is_blank
 
@@ -26,6 +28,7 @@ NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "VOID")
 _TEXT = "_json_text"
 _VALUE = "_json_value"
 _KEYS = "_json_keys"
+_FIELDS = "_json_fields"
 
 
 def json_value(text: Column) -> Column:
@@ -58,6 +61,21 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
+def record_fields(text: Column, fields: list[str]) -> Column:
+    """The named top-level fields of a JSON object as VARIANT values, parsed once.
+
+    A field absent from the object is SQL NULL; a field holding JSON null is a
+    VARIANT null (type ``VOID``).  Text that is not an object gives all NULL.
+    """
+    schema = StructType([StructField(f, VariantType(), True) for f in fields])
+    return F.from_json(text, schema)
+
+
+def field_type_ok(field: Column, numeric: bool) -> Column:
+    """A VARIANT field is a JSON string or null (or, if ``numeric``, a JSON number or null)."""
+    return _type_ok(F.schema_of_variant(field), numeric)
+
+
 def with_record_check(
     df: DataFrame,
     text: Column,
@@ -70,30 +88,26 @@ def with_record_check(
     Rules in order: ``empty`` (blank), ``malformed`` (not valid JSON),
     ``not_object``, ``missing_field`` (a named field is absent, names matched
     exactly) and ``wrong_type`` (a ``numeric`` field is not a number or null,
-    another field not a string or null).  Extra fields are allowed.
+    another field not a string or null).  Extra fields are allowed.  Each line
+    is parsed once for its keys and once into the named fields; the full parse
+    that tells broken text from other non-objects runs only for non-objects.
     """
-    parsed = df.withColumn(_TEXT, text).withColumn(_VALUE, json_value(F.col(_TEXT))).withColumn(
-        _KEYS, object_keys(F.col(_TEXT))
-    )
-    types = {f: f"_json_type_{i}" for i, f in enumerate(fields)}
-    typed = parsed.select(
-        "*",
-        *[
-            F.schema_of_variant(F.try_variant_get(F.col(_VALUE), f"$.{f}", "variant")).alias(types[f])
-            for f in fields
-        ],
+    parsed = (
+        df.withColumn(_TEXT, text)
+        .withColumn(_KEYS, object_keys(F.col(_TEXT)))
+        .withColumn(_FIELDS, record_fields(F.col(_TEXT), fields))
     )
-    value, keys = F.col(_VALUE), F.col(_KEYS)
-    present = _all([F.array_contains(keys, f) for f in fields])
-    well_typed = _all([_type_ok(F.col(types[f]), f in numeric) for f in fields])
+    keys = F.col(_KEYS)
+    present = _all([F.col(f"{_FIELDS}.{f}").isNotNull() for f in fields])
+    well_typed = _all([field_type_ok(F.col(f"{_FIELDS}.{f}"), f in numeric) for f in fields])
     reason = (
         F.when(is_blank(F.col(_TEXT)), F.lit("empty"))
-        .when(value.isNull() & keys.isNull(), F.lit("malformed"))
+        .when(keys.isNull() & json_value(F.col(_TEXT)).isNull(), F.lit("malformed"))
         .when(keys.isNull(), F.lit("not_object"))
         .when(~present, F.lit("missing_field"))
-        .when(value.isNotNull() & ~well_typed, F.lit("wrong_type"))
+        .when(~well_typed, F.lit("wrong_type"))
     )
-    return typed.withColumn(alias, reason).drop(_TEXT, _VALUE, _KEYS, *types.values())
+    return parsed.withColumn(alias, reason).drop(_TEXT, _KEYS, _FIELDS)
 
 
 def with_json_shape(df: DataFrame, text: Column) -> DataFrame:

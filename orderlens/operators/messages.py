@@ -8,11 +8,13 @@ except where noted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS, ORDER_SCHEMA, STRICT_ORDER_COLUMNS
-from orderlens.functions.json import with_record_check
+from orderlens.functions.json import field_type_ok, record_fields
 from orderlens.functions.orders import order_instant
 from orderlens.operators.sequence import with_running
 
@@ -47,16 +49,14 @@ def decode_orders_strict(messages: DataFrame, keep: list[str] | None = None) ->
     included, are ignored.
     """
     keep = MESSAGE_KEYS if keep is None else keep
-    checked = with_record_check(
-        messages.select(*keep, message_text().alias("_text")),
-        F.col("_text"),
-        STRICT_ORDER_COLUMNS,
-        frozenset({"price"}),
-        alias="_rejected",
-    )
-    kept = checked.where(F.col("_text").isNotNull() & F.col("_rejected").isNull())
-    parsed = F.from_json(F.col("_text"), ORDER_SCHEMA)
-    return kept.select(*keep, *[parsed[c].alias(c) for c in STRICT_ORDER_COLUMNS])
+    # One parse gives every field as a VARIANT: SQL NULL when absent (or when
+    # the value is not an object), a VARIANT of type VOID when JSON null.
+    parsed = messages.select(*keep, record_fields(message_text(), STRICT_ORDER_COLUMNS).alias("_f"))
+    field = {c: F.col(f"_f.{c}") for c in STRICT_ORDER_COLUMNS}
+    complete = [field[c].isNotNull() & field_type_ok(field[c], c == "price") for c in STRICT_ORDER_COLUMNS]
+    kept = parsed.where(reduce(lambda a, b: a & b, complete))
+    types = {f.name: f.dataType.simpleString() for f in ORDER_SCHEMA.fields}
+    return kept.select(*keep, *[F.variant_get(field[c], "$", types[c]).alias(c) for c in STRICT_ORDER_COLUMNS])
 
 
 def distinct_decoded_orders(decoded: DataFrame) -> DataFrame:

@@ -18,9 +18,14 @@ def kafka_stream(
     topic: str = "orders",
     starting_offsets: str = "earliest",
     group_id: str | None = None,
+    max_offsets_per_trigger: int | None = None,
     extra_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to a Kafka topic from its earliest offset (needs the Spark Kafka connector)."""
+    """Subscribe to a Kafka topic from its earliest offset (needs the Spark Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, which keeps a replay
+    of a long backlog from arriving as one huge batch.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -29,6 +34,8 @@ def kafka_stream(
     )
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
@@ -63,7 +70,12 @@ def echo_to_console(
     rows_per_batch: int = 2**31 - 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Print each decoded row of a stream to standard output."""
+    """Print each decoded row of a stream to standard output.
+
+    Spark's console sink prints on the driver, one micro-batch at a time, so
+    its memory is bounded by the micro-batch size: cap it at the source
+    (``maxOffsetsPerTrigger`` for a topic, ``maxFilesPerTrigger`` for files).
+    """
     writer = (
         stream.writeStream.format("console")
         .outputMode("append")
