@@ -30,6 +30,7 @@ from orderlens.datasets import JobSettings, dataset_schema
 from orderlens.operators.dedup import dedup_rows
 from orderlens.operators.prices import price_changes
 from orderlens.operators.sales import product_sales_report
+from orderlens.plans.maintenance import structure_catalogue
 from orderlens.session import scratch_path
 from orderlens.sources.json_lines import read_dataset, write_table
 
@@ -73,8 +74,15 @@ def run_batch_job(
     finally:
         _remove_own_folder(spark, staging)
 
-    products = read_dataset(spark, "products", products_path, settings.source_format, settings.declarations)
-    write_table(products, settings.target_products_path, settings.target_format, settings.single_file)
+    structure_catalogue(
+        spark,
+        products_path,
+        settings.target_products_path,
+        settings.source_format,
+        settings.target_format,
+        settings.single_file,
+        settings.declarations,
+    )
     return BatchJobOutputs(settings.target_path, settings.target_price_behavior_path, settings.target_products_path)
 
 

@@ -166,3 +166,35 @@ def test_price_scan_broadcasts_only_the_segment_summary(spark, data_dir):
     text = _plan(df)
     assert "RangePartitioning" not in text  # the range exchange ran once, before the checkpoint
     assert "BroadcastExchange" in text
+
+
+def test_quarantine_jobs_write_valid_and_rejected(spark, data_dir, scratch):
+    from orderlens.plans import maintenance
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/order_files.parquet")
+    out = maintenance.quarantine_order_lines(lines, os.path.join(scratch, "valid"), os.path.join(scratch, "bad"))
+    valid = spark.read.parquet(out.valid)
+    bad = spark.read.parquet(out.quarantine)
+    assert valid.columns == ["customer_id", "location", "order_date", "order_id", "price", "product_id", "seller_id", "status"]
+    assert bad.count() == queries.quarantine_order_lines(spark, f"{data_dir}/sf0.01").count()
+    products = spark.read.parquet(f"{data_dir}/sf0.01/product_files.parquet")
+    pout = maintenance.quarantine_product_lines(products, os.path.join(scratch, "pvalid"), os.path.join(scratch, "pbad"))
+    assert spark.read.parquet(pout.valid).where("productid is null").count() == 0
+    assert spark.read.parquet(pout.quarantine).count() + spark.read.parquet(pout.valid).count() <= products.count()
+
+
+def test_order_state_merge_is_idempotent(spark, data_dir, scratch):
+    from orderlens.operators.quality import current_order_state
+    from orderlens.plans import maintenance
+
+    orders = spark.read.parquet(f"{data_dir}/odd/order_rows.parquet")
+    first, rest = orders.randomSplit([0.5, 0.5], seed=3)
+    a = maintenance.merge_order_state_table(spark, None, first, os.path.join(scratch, "s1"))
+    b = maintenance.merge_order_state_table(spark, a, rest, os.path.join(scratch, "s2"))
+    c = maintenance.merge_order_state_table(spark, b, rest, os.path.join(scratch, "s3"))
+    merged = spark.read.parquet(b)
+    expected = current_order_state(dedup.dedup_rows(orders))
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+    assert spark.read.parquet(c).exceptAll(merged).count() == 0
+    with pytest.raises(ValueError):
+        maintenance.merge_order_state_table(spark, b, rest, b)
