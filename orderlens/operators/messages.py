@@ -79,8 +79,9 @@ def message_redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts).cast("double") / F.lit(1e6)
+def _seconds_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in seconds as a double, exact to the microsecond (subtract first, then scale)."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
 
 
 def message_lateness(decoded_with_time: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def message_lateness(decoded_with_time: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "order_id",
-        (_seconds(F.col("timestamp")) - _seconds(F.col("_instant"))).alias("lag_seconds"),
+        _seconds_between(F.col("timestamp"), F.col("_instant")).alias("lag_seconds"),
     )
 
 
@@ -120,7 +121,7 @@ def out_of_order_messages(messages: DataFrame, segments: int | None = None) -> D
         "partition",
         "offset",
         "timestamp",
-        (_seconds(F.col("_latest_before")) - _seconds(F.col("timestamp"))).alias("behind_seconds"),
+        _seconds_between(F.col("_latest_before"), F.col("timestamp")).alias("behind_seconds"),
     )
 
 
@@ -171,5 +172,5 @@ def late_message_drops(
     return late.groupBy("location").agg(
         F.count_if(F.col("_closed") == F.col("_windows")).alias("late_messages"),
         F.sum("_closed").alias("dropped_window_rows"),
-        F.max(_seconds(F.col("_watermark")) - _seconds(F.col("_event"))).alias("max_behind_seconds"),
+        F.max(_seconds_between(F.col("_watermark"), F.col("_event"))).alias("max_behind_seconds"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import is_net, net_sales_amount, net_sales_price
-from orderlens.operators.sequence import with_running_totals
+from orderlens.operators.sequence import with_running
 
 RECENT_ROWS = 5
 RECENT_AVERAGE = "avg_sales_amount_last_5_selling_days"
@@ -182,41 +182,40 @@ def running_price_average(orders: DataFrame, segments: int | None = None) -> Dat
     all rows of the product at least as new as this one (equal dates included,
     as a RANGE frame does); ``salesAmount`` is the product's row count.
 
-    Positions come from a balanced ordered scan; the running mean depends only
-    on (product, date), so it is computed on that summary and joined back.
+    One balanced ordered scan gives each row its position and running price
+    sum and count.  Rows with equal dates share the running values of the last
+    of them, taken per (product, date) with an aggregate that combines on the
+    map side and joined back.
     """
     newest = [F.col("order_date").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ORDER_COLUMNS if c not in ("product_id", "order_date")
     ]
-    positioned = with_running_totals(orders, "product_id", newest, {"_pos": F.lit(1)}, segments)
-    summary = orders.groupBy("product_id", "order_date").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("price").alias("_priced"),
-        F.sum(F.col("price").cast("double")).alias("_price_sum"),
-    )
-    running = with_running_totals(
-        summary,
+    price = F.col("price").cast("double")
+    scanned = with_running(
+        orders.select(*ORDER_COLUMNS),
         "product_id",
-        [F.col("order_date").desc_nulls_last()],
-        {"_cum_sum": F.col("_price_sum"), "_cum_priced": F.col("_priced"), "_cum_rows": F.col("_rows")},
-        segments,
+        newest,
+        {
+            "_pos": ("sum", F.lit(1)),
+            "_cum_sum": ("sum", price),
+            "_cum_priced": ("sum", price.isNotNull().cast("long")),
+        },
+        segments=segments,
     )
-    per_product = summary.groupBy("product_id").agg(F.sum("_rows").alias("salesAmount"))
-    running = _join_on_product(running, per_product).select(
-        F.col("product_id").alias("_k_product"),
-        F.col("order_date").alias("_k_date"),
-        F.when(F.col("_cum_priced") > 0, F.col("_cum_sum") / F.col("_cum_priced")).alias("avg_within_product"),
-        "salesAmount",
+    peer_end = scanned.groupBy(F.col("product_id").alias("_k_product"), F.col("order_date").alias("_k_date")).agg(
+        F.max_by(F.struct("_cum_sum", "_cum_priced"), "_pos").alias("_end")
     )
-    joined = positioned.join(
-        running,
-        positioned["product_id"].eqNullSafe(running["_k_product"])
-        & positioned["order_date"].eqNullSafe(running["_k_date"]),
+    counts = orders.groupBy(F.col("product_id").alias("_c_product")).agg(F.count(F.lit(1)).alias("salesAmount"))
+    peer_end = peer_end.join(counts, peer_end["_k_product"].eqNullSafe(counts["_c_product"]), "inner")
+    joined = scanned.join(
+        peer_end,
+        scanned["product_id"].eqNullSafe(peer_end["_k_product"]) & scanned["order_date"].eqNullSafe(peer_end["_k_date"]),
         "inner",
     )
+    average = F.when(F.col("_end._cum_priced") > 0, F.col("_end._cum_sum") / F.col("_end._cum_priced"))
     return joined.select(
         *ORDER_COLUMNS,
         F.col("_pos").cast("int").alias("desc_row_num_within_product"),
-        "avg_within_product",
+        average.alias("avg_within_product"),
         F.col("salesAmount").cast("bigint"),
     )

@@ -21,4 +21,4 @@ e AS (SELECT *, CASE WHEN regexp_full_match(order_date,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
          THEN coalesce(try_strptime(replace(order_date, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S.%f%z'),
                        try_strptime(replace(order_date, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')) END AS ev FROM d)
-SELECT "partition", "offset", order_id, epoch("timestamp") - epoch(ev) AS lag_seconds FROM e WHERE ev IS NOT NULL
+SELECT "partition", "offset", order_id, (epoch_us("timestamp") - epoch_us(ev)) / 1e6 AS lag_seconds FROM e WHERE ev IS NOT NULL

@@ -1,14 +1,20 @@
-"""Comparing a Spark result with a DuckDB result as multisets of rows."""
+"""Comparing a Spark result with a DuckDB result as multisets of rows.
+
+Floating-point columns are compared with a tolerance, since sums and means
+depend on the order the engines add values in.  Both results are sorted on
+every column (exact values first, then floats) and compared row by row.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import duckdb
 import pandas as pd
 
 ORDER_TABLES = ["order_rows", "order_messages", "order_files", "product_files"]
+REL_TOL = 1e-9
+ABS_TOL = 1e-9
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -19,37 +25,49 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v, digits: int):
-    if v is None:
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
-    if isinstance(v, (bytes, bytearray)):
+    if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "item"):
-        return _norm(v.item(), digits)
+        return _norm(v.item())
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str], digits: int) -> Counter:
-    out = Counter()
+def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out[tuple(None if (isinstance(x, float) and math.isnan(x) and False) else _norm(x if not (x is pd.NA or x is pd.NaT) else None, digits) for x in rec)] += 1
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
-def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, digits: int = 6) -> tuple[int, int, list]:
-    """Rows only in the Spark result, rows only in the DuckDB result, and a few examples."""
+def _sort_key(row: tuple):
+    exact = tuple((0, "") if v is None else (1, repr(v)) for v in row if not isinstance(v, float))
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _equal(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    return a == b
+
+
+def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame) -> tuple[int, int, list]:
+    """Rows of the Spark result without a partner, rows of the DuckDB result without one, and examples."""
     cols = list(spark_pdf.columns)
-    a = rows(spark_pdf, cols, digits)
-    b = rows(duck_pdf, cols, digits)
-    only_a = a - b
-    only_b = b - a
-    examples = list(only_a.items())[:3] + list(only_b.items())[:3]
-    return sum(only_a.values()), sum(only_b.values()), examples
+    a = sorted(_rows(spark_pdf, cols), key=_sort_key)
+    b = sorted(_rows(duck_pdf, cols), key=_sort_key)
+    mismatched = [(x, y) for x, y in zip(a, b) if not all(_equal(p, q) for p, q in zip(x, y))]
+    extra_a = max(0, len(a) - len(b))
+    extra_b = max(0, len(b) - len(a))
+    return len(mismatched) + extra_a, len(mismatched) + extra_b, mismatched[:3]
