@@ -16,8 +16,8 @@ whole job.  The scans here split the work differently:
    ``(segment, group)`` with an ordinary window.
 3. Repair each segment's first group from the segments before it.  A group's
    rows occupy consecutive segments, so only the last group of a segment can
-   continue into the next.  The repair table has one row per segment, a size
-   bounded by the partition count rather than the data, and is broadcast.
+   continue into the next.  The repair table has one row per segment, at most
+   ``MAX_SEGMENTS`` rows whatever the data size, and is broadcast.
 
 The group sorts ascending with NULLs first (the order of ``max`` over structs,
 where NULL is lowest).  The order columns may use any direction, but together
@@ -37,9 +37,28 @@ _IDX = "_idx"
 _PREV = "_prev"
 
 
+# Aim for segments of about this many bytes (Catalyst's estimate of the input).
+TARGET_SEGMENT_BYTES = 256 * 1024 * 1024
+# Upper bound on the segment count, and so on the rows of the broadcast repair
+# table; beyond it segments grow instead (windows over them sort and spill).
+MAX_SEGMENTS = 16384
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
 def default_segments(df: DataFrame) -> int:
-    """Segment count: the session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Segment count: enough for about ``TARGET_SEGMENT_BYTES`` per segment, at least the shuffle width.
+
+    Capped at ``MAX_SEGMENTS``, which bounds the broadcast repair table.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_size = -(-_estimated_bytes(df) // TARGET_SEGMENT_BYTES)
+    return int(min(MAX_SEGMENTS, max(width, by_size, 1)))
 
 
 def _segmented(df: DataFrame, group: str, order: list[Column], segments: int | None) -> DataFrame:

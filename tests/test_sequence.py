@@ -81,3 +81,15 @@ def test_descending_order_positions(spark):
     for items in got.values():
         items.sort()
         assert [p for _, _, p in items] == list(range(1, len(items) + 1))
+
+
+def test_segment_count_follows_data_size(spark, monkeypatch):
+    from orderlens.operators import sequence
+
+    df = spark.range(10)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sequence.default_segments(df) == width
+    monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 100 * sequence.TARGET_SEGMENT_BYTES)
+    assert sequence.default_segments(df) == max(width, 100)
+    monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 10**18)
+    assert sequence.default_segments(df) == sequence.MAX_SEGMENTS
