@@ -57,11 +57,29 @@ def _recency_key(order_key: Column | None) -> Column:
 
 
 def _product_date_summary(orders: DataFrame, order_key: Column | None) -> DataFrame:
-    """Rows, priced rows and price sum per (product, recency key): the input of every recency step."""
+    """Per (product, recency key): rows, priced rows, price sum and the net measures.
+
+    The input of every recency step, and of the per-product totals, so that a
+    report reads the deduplicated orders once for both.
+    """
+    net = is_net("status")
+    price = F.col("price").cast("double")
     return orders.groupBy(F.col("product_id"), _recency_key(order_key).alias("_rk")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("price").alias("_priced"),
-        F.sum(F.col("price").cast("double")).alias("_price_sum"),
+        F.sum(price).alias("_price_sum"),
+        F.count_if(net).alias("_net_rows"),
+        F.sum(F.when(net, price)).alias("_net_sum"),
+    )
+
+
+def _totals_from_summary(summary: DataFrame) -> DataFrame:
+    """Per-product net and gross totals, summed from the (product, recency key) summary."""
+    return summary.groupBy("product_id").agg(
+        F.sum("_net_rows").alias("net_sales_amount"),
+        F.sum("_net_sum").alias("net_sales_price"),
+        F.sum("_rows").alias("gross_sales_amount"),
+        F.sum("_price_sum").alias("gross_sales_price"),
     )
 
 
@@ -115,8 +133,8 @@ def recent_average_price(orders: DataFrame, recent: int = RECENT_ROWS, order_key
 
 def sales_aggregate(orders: DataFrame, recent: int = RECENT_ROWS, order_key: Column | None = None) -> DataFrame:
     """Per product: net and gross counts and revenue plus the recent mean price."""
-    totals = sales_totals(orders)
     summary = _product_date_summary(orders, order_key)
+    totals = _totals_from_summary(summary)
     avg = _recent_average_from_summary(summary, recent)
     joined = _join_on_product(totals, avg)
     return joined.select(
