@@ -93,3 +93,24 @@ def test_segment_count_follows_data_size(spark, monkeypatch):
     assert sequence.default_segments(df) == max(width, 100)
     monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 10**18)
     assert sequence.default_segments(df) == sequence.MAX_SEGMENTS
+
+
+def test_hot_product_is_split_across_segments(spark):
+    from orderlens.operators.sequence import _SEG, _segmented
+
+    # One product holds about 80% of the rows and a third of all rows share one date.
+    rows = []
+    for i in range(6000):
+        if i % 3 == 0:
+            rows.append(("hot", "2025-01-01", i))
+        elif i % 5 != 0:
+            rows.append(("hot", f"2025-01-{i % 28 + 1:02d}", i))
+        else:
+            rows.append((f"p{i % 50}", f"2025-01-{i % 28 + 1:02d}", i))
+    df = spark.createDataFrame(rows, "product_id string, order_date string, i int")
+    segments = 12
+    seg = _segmented(df, "product_id", [F.col("order_date").asc(), F.col("i").asc()], segments)
+    sizes = {r[_SEG]: r["count"] for r in seg.groupBy(_SEG).count().collect()}
+    hot = seg.where(F.col("product_id") == "hot").select(_SEG).distinct().count()
+    assert hot >= segments // 2
+    assert max(sizes.values()) <= 2 * len(rows) / segments
