@@ -1,6 +1,6 @@
 """Sales analyses per product, location, seller and day.
 
-Vocabulary, kept from the original job:
+Vocabulary:
 
 * a row is *net* when its status, lower-cased but not trimmed, is ``created``;
   returns are left out of net totals, not subtracted;

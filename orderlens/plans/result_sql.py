@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     folder = resources.files("orderlens.plans") / "sql"
     out = {}
