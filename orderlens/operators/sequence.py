@@ -8,10 +8,10 @@ whole job.  The scans here split the work differently:
    Spark samples the keys, so a hot group is cut across many segments while
    small groups share one.
 2. Tag each row with its segment (``spark_partition_id`` right after the range
-   exchange) and save the tagged rows once with a reliable ``checkpoint`` in
-   the session's checkpoint folder.  The scan reads them twice (rows and a
+   exchange) and write the tagged rows once as a Parquet table in the
+   session's checkpoint folder.  The scan reads them twice (rows and a
    per-segment summary); Spark would otherwise plan two range exchanges whose
-   sampled bounds can differ, and a lost executor would be re-read from shared
+   sampled bounds can differ, and a lost executor is re-read from shared
    storage instead of recomputed.  Then compute the scan locally per
    ``(segment, group)`` with an ordinary window.
 3. Repair each segment's first group from the segments before it.  A group's
@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_root
+from orderlens.session import scratch_path
 
 _SEG = "_seg"
 _IDX = "_idx"
@@ -66,8 +66,9 @@ def _segmented(df: DataFrame, group: str, order: list[Column], segments: int | N
     tagged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
         _SEG, F.spark_partition_id()
     )
-    checkpoint_root(df.sparkSession)
-    return tagged.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "segments")
+    tagged.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _local_window(group: str, order: list[Column]) -> Window:
