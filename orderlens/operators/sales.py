@@ -223,7 +223,7 @@ def running_price_average(orders: DataFrame, segments: int | None = None) -> Dat
     peer_end = scanned.groupBy(F.col("product_id").alias("_k_product"), F.col("order_date").alias("_k_date")).agg(
         F.max_by(F.struct("_cum_sum", "_cum_priced"), "_pos").alias("_end")
     )
-    counts = orders.groupBy(F.col("product_id").alias("_c_product")).agg(F.count(F.lit(1)).alias("salesAmount"))
+    counts = scanned.groupBy(F.col("product_id").alias("_c_product")).agg(F.max("_pos").alias("salesAmount"))
     peer_end = peer_end.join(counts, peer_end["_k_product"].eqNullSafe(counts["_c_product"]), "inner")
     joined = scanned.join(
         peer_end,
