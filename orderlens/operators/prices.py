@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import order_instant
-from orderlens.operators.sequence import with_previous
+from orderlens.operators.sequence import segment, with_previous
 
 # Labels of a price change: (rise, fall).  The rise label is spelled 'rice'.
 CHANGE_LABELS = ("rice", "fall")
@@ -37,10 +37,24 @@ def price_order(order_key: Column | None = None, columns: list[str] | None = Non
     return [first.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest_order]
 
 
-def previous_prices(orders: DataFrame, order_key: Column | None = None, segments: int | None = None) -> DataFrame:
-    """Add ``previous_price``: the price of the product's previous row, 0.0 before the first."""
-    order = price_order(order_key, orders.columns)
-    return with_previous(orders, "product_id", order, "price", "previous_price", 0.0, segments)
+def previous_prices(
+    orders: DataFrame,
+    order_key: Column | None = None,
+    segments: int | None = None,
+    segmented: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``previous_price``: the price of the product's previous row, 0.0 before the first.
+
+    ``segmented`` is :func:`segment_for_prices` of the same orders, when they
+    are already written that way.
+    """
+    order = price_order(order_key, [c for c in orders.columns if c != "_seg"])
+    return with_previous(orders, "product_id", order, "price", "previous_price", 0.0, segments, segmented)
+
+
+def segment_for_prices(orders: DataFrame, path: str | None = None, segments: int | None = None) -> DataFrame:
+    """Write orders range-partitioned in price-log order, ready for :func:`price_changes` and other reads."""
+    return segment(orders, "product_id", price_order(None, orders.columns), segments, path)
 
 
 def _changes(with_prev: DataFrame, labels: tuple[str, str]) -> DataFrame:
@@ -56,12 +70,13 @@ def price_changes(
     labels: tuple[str, str] = CHANGE_LABELS,
     order_key: Column | None = None,
     segments: int | None = None,
+    segmented: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose price differs from the previous one, labelled as a rise or a fall.
 
     A NULL price hides its own row and the next one (the comparison is NULL).
     """
-    changed = _changes(previous_prices(orders, order_key, segments), labels)
+    changed = _changes(previous_prices(orders, order_key, segments, segmented), labels)
     return changed.select("product_id", "order_date", "change", "price")
 
 

@@ -61,14 +61,35 @@ def default_segments(df: DataFrame) -> int:
     return int(min(MAX_SEGMENTS, max(width, by_size, 1)))
 
 
-def _segmented(df: DataFrame, group: str, order: list[Column], segments: int | None) -> DataFrame:
+def segment(
+    df: DataFrame,
+    group: str,
+    order: list[Column],
+    segments: int | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Range-partition rows on ``(group, order...)``, tag each with its segment and write them once.
+
+    Returns the written table (the rows plus a ``_seg`` column).  Pass it as
+    ``segmented`` to the scans below to run several scans, or other analyses,
+    over one written copy; ``path`` chooses where it is written (a new folder
+    under the checkpoint folder by default).
+    """
     n = segments or default_segments(df)
     tagged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
         _SEG, F.spark_partition_id()
     )
-    path = scratch_path(df.sparkSession, "segments")
-    tagged.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    target = path or scratch_path(df.sparkSession, "segments")
+    tagged.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def _segmented(
+    df: DataFrame, group: str, order: list[Column], segments: int | None, segmented: DataFrame | None = None
+) -> DataFrame:
+    if segmented is not None:
+        return segmented
+    return segment(df, group, order, segments)
 
 
 def _local_window(group: str, order: list[Column]) -> Window:
@@ -100,13 +121,16 @@ def with_previous(
     alias: str,
     default: float | int | str | None = None,
     segments: int | None = None,
+    segmented: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``alias``: ``value`` of the previous row of the same group in ``order``.
 
     The first row of each group gets ``default``.  A NULL value is passed on as
     NULL to the next row (only a missing previous row takes the default).
+    ``segmented`` is the output of :func:`segment` for the same group and
+    order, when the rows are already written that way.
     """
-    seg = _segmented(df, group, order, segments)
+    seg = _segmented(df, group, order, segments, segmented)
     w = _local_window(group, order)
     local = seg.withColumn(_IDX, F.row_number().over(w)).withColumn("_local_prev", F.lag(F.col(value)).over(w))
     last = local.groupBy(_SEG).agg(

@@ -5,9 +5,10 @@ Steps:
 1. Load orders and products from their source paths under the declared
    schemas (an undeclared dataset is an error) in the configured source format.
 2. Remove exact repeated order rows and write the result once as a staging
-   table under the session's checkpoint folder.  Both reports read it, so the
-   deduplicating shuffle runs once, and a lost executor costs a re-read of the
-   table rather than a recomputation of the shuffle.
+   table under the session's checkpoint folder, range-partitioned in
+   price-log order.  Both reports read it: the deduplicating shuffle runs once,
+   the price log scans it without writing the orders again, and a lost executor
+   costs a re-read of the table rather than a recomputation of the shuffle.
 3. Write the product sales report, then the price-change log, then the
    structured catalogue, each overwriting its target in the configured format.
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.datasets import JobSettings, dataset_schema
 from orderlens.operators.dedup import dedup_rows
-from orderlens.operators.prices import price_changes
+from orderlens.operators.prices import price_changes, segment_for_prices
 from orderlens.operators.sales import product_sales_report
 from orderlens.plans.maintenance import structure_catalogue
 from orderlens.session import scratch_path
@@ -64,12 +65,15 @@ def run_batch_job(
 
     orders = read_dataset(spark, "orders", orders_path, settings.source_format, settings.declarations)
     staging = scratch_path(spark, "clean-orders")
-    dedup_rows(orders).write.mode("errorifexists").parquet(staging)
     try:
-        clean = spark.read.parquet(staging)
+        staged = segment_for_prices(dedup_rows(orders), path=staging)
+        clean = staged.drop("_seg")
         write_table(product_sales_report(clean), settings.target_path, settings.target_format, settings.single_file)
         write_table(
-            price_changes(clean), settings.target_price_behavior_path, settings.target_format, settings.single_file
+            price_changes(clean, segmented=staged),
+            settings.target_price_behavior_path,
+            settings.target_format,
+            settings.single_file,
         )
     finally:
         _remove_own_folder(spark, staging)

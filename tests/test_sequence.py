@@ -114,3 +114,11 @@ def test_hot_product_is_split_across_segments(spark):
     hot = seg.where(F.col("product_id") == "hot").select(_SEG).distinct().count()
     assert hot >= segments // 2
     assert max(sizes.values()) <= 2 * len(rows) / segments
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "g string, k int, v double")
+    order = [F.col("k").asc_nulls_first()]
+    assert with_previous(df, "g", order, "v", "prev", 0.0, 4).count() == 0
+    out = with_running(df, "g", order, {"s": ("sum", F.col("v"))}, segments=4)
+    assert out.count() == 0 and "s" in out.columns
