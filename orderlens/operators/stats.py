@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
-from orderlens.functions.orders import is_net, is_returned, order_day
+from orderlens.functions.orders import is_net, is_returned, order_day, order_instant
 from orderlens.operators.sales import SALES_COLUMNS, sales_measures
 
 APPROX_RSD = 0.05
@@ -160,3 +160,28 @@ def location_top_products(orders: DataFrame, top: int = 3) -> DataFrame:
     w = Window.partitionBy("location").orderBy(F.col("orders").desc(), F.col("product_id").asc())
     ranked = counts.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top)
     return ranked.select("location", "position", "product_id", "orders")
+
+
+def return_latency(orders: DataFrame) -> DataFrame:
+    """Per product: returned orders with a known placement, and the mean and longest days to return.
+
+    An order's placement is the earliest instant of its placed (net) rows and
+    its return the earliest instant of its returned rows; only orders with both,
+    and a return not before the placement, count.  Both steps are aggregations
+    (per order id, then per product), combined on the map side.
+    """
+    instant = order_instant("order_date")
+    per_order = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(F.when(is_net("status"), instant)).alias("_placed"),
+        F.min(F.when(is_returned("status"), instant)).alias("_returned"),
+        F.max("product_id").alias("product_id"),
+    )
+    days = (F.unix_micros(F.col("_returned")) - F.unix_micros(F.col("_placed"))).cast("double") / F.lit(86400e6)
+    returned = per_order.where(
+        F.col("_placed").isNotNull() & F.col("_returned").isNotNull() & (F.col("_returned") >= F.col("_placed"))
+    ).withColumn("_days", days)
+    return returned.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("returned_orders"),
+        F.avg("_days").alias("avg_days_to_return"),
+        F.max("_days").alias("max_days_to_return"),
+    )

@@ -187,6 +187,11 @@ def return_rates(spark: SparkSession, folder: str) -> DataFrame:
     return stats.return_rates(_clean_orders(spark, folder))
 
 
+def return_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned orders per product and how many days after placement they came back."""
+    return stats.return_latency(_clean_orders(spark, folder))
+
+
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders, rows and net revenue per customer."""
     return stats.customer_order_counts(_clean_orders(spark, folder))
