@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
-from orderlens.functions.orders import is_net, net_sales_amount, net_sales_price
+from orderlens.functions.orders import is_net
 from orderlens.operators.sequence import with_running
 
 RECENT_ROWS = 5
@@ -27,13 +27,6 @@ RECENT_AVERAGE = "avg_sales_amount_last_5_selling_days"
 SALES_COLUMNS = ["net_sales_amount", "net_sales_price", "gross_sales_amount", "gross_sales_price"]
 
 
-def sales_flags(orders: DataFrame) -> DataFrame:
-    """Add ``net_sales_price`` (price when net, else 0.0) and ``net_sales_amount`` (1 when net, else 0)."""
-    return orders.withColumn("net_sales_price", net_sales_price()).withColumn(
-        "net_sales_amount", net_sales_amount()
-    )
-
-
 def sales_measures(price: str = "price", status: str = "status") -> list[Column]:
     """Net and gross counts and price sums; sums skip NULL prices and are NULL when none is summed."""
     net = is_net(status)
