@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import is_net
-from orderlens.operators.sequence import with_running
+from orderlens.operators.sequence import with_running_peers
 
 RECENT_ROWS = 5
 RECENT_AVERAGE = "avg_sales_amount_last_5_selling_days"
@@ -193,40 +193,29 @@ def running_price_average(orders: DataFrame, segments: int | None = None) -> Dat
     all rows of the product at least as new as this one (equal dates included,
     as a RANGE frame does); ``salesAmount`` is the product's row count.
 
-    One balanced ordered scan gives each row its position and running price
-    sum and count.  Rows with equal dates share the running values of the last
-    of them, taken per (product, date) with an aggregate that combines on the
-    map side and joined back.
+    One balanced ordered scan computes all three, equal dates included, with
+    windows inside segments and two per-segment repair tables: no join of
+    order rows and no task holding a whole product.
     """
     newest = [F.col("order_date").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ORDER_COLUMNS if c not in ("product_id", "order_date")
     ]
     price = F.col("price").cast("double")
-    scanned = with_running(
+    scanned = with_running_peers(
         orders.select(*ORDER_COLUMNS),
         "product_id",
         newest,
-        {
-            "_pos": ("sum", F.lit(1)),
-            "_cum_sum": ("sum", price),
-            "_cum_priced": ("sum", price.isNotNull().cast("long")),
-        },
+        ["order_date"],
+        [F.col("order_date").desc_nulls_last()],
+        {"_cum_sum": price, "_cum_priced": price.isNotNull().cast("long")},
+        position="_pos",
+        group_count="_rows",
         segments=segments,
     )
-    peer_end = scanned.groupBy(F.col("product_id").alias("_k_product"), F.col("order_date").alias("_k_date")).agg(
-        F.max_by(F.struct("_cum_sum", "_cum_priced"), "_pos").alias("_end")
-    )
-    counts = scanned.groupBy(F.col("product_id").alias("_c_product")).agg(F.max("_pos").alias("salesAmount"))
-    peer_end = peer_end.join(counts, peer_end["_k_product"].eqNullSafe(counts["_c_product"]), "inner")
-    joined = scanned.join(
-        peer_end,
-        scanned["product_id"].eqNullSafe(peer_end["_k_product"]) & scanned["order_date"].eqNullSafe(peer_end["_k_date"]),
-        "inner",
-    )
-    average = F.when(F.col("_end._cum_priced") > 0, F.col("_end._cum_sum") / F.col("_end._cum_priced"))
-    return joined.select(
+    average = F.when(F.col("_cum_priced") > 0, F.col("_cum_sum") / F.col("_cum_priced"))
+    return scanned.select(
         *ORDER_COLUMNS,
         F.col("_pos").cast("int").alias("desc_row_num_within_product"),
         average.alias("avg_within_product"),
-        F.col("salesAmount").cast("bigint"),
+        F.col("_rows").cast("bigint").alias("salesAmount"),
     )

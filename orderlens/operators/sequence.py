@@ -213,3 +213,105 @@ def with_running_totals(
     1-based position.
     """
     return with_running(df, group, order, {n: ("sum", c) for n, c in measures.items()}, True, segments)
+
+
+def with_running_peers(
+    df: DataFrame,
+    group: str,
+    order: list[Column],
+    peer_columns: list[str],
+    peer_order: list[Column],
+    measures: dict[str, Column],
+    position: str | None = None,
+    group_count: str | None = None,
+    segments: int | None = None,
+) -> DataFrame:
+    """Running sums that include the current row's peers, as a RANGE frame does, without a join.
+
+    Rows are ordered within the group by ``order``, which must begin with
+    ``peer_order`` (the order on ``peer_columns``) and identify rows.  Each
+    ``name -> expression`` gets the sum over every row of the group up to and
+    including all rows equal to this one on ``peer_columns`` (NULLs count as
+    zero).  ``position`` adds the 1-based row position in ``order`` and
+    ``group_count`` the group's row count.
+
+    Within a segment a RANGE-frame window gives the peer-inclusive sums.  Rows
+    of the group in earlier segments all come before, so their totals are
+    added from the previous-segment table.  A peer group can continue into the
+    following segments, where it is the first peer group; those segments'
+    totals for it are added from a second table with one row per segment,
+    holding the next segment's first peer group and what it and the segments
+    after it hold of that group.  The group's own later rows are added the
+    same way for ``group_count``.
+    """
+    seg = _segmented(df, group, order, segments)
+    names = list(measures)
+    clean = {n: F.coalesce(measures[n], F.lit(0)) for n in names}
+    one = F.lit(1)
+    by_group = Window.partitionBy(_SEG, group)
+    ranged = by_group.orderBy(*peer_order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    peers = Window.partitionBy(_SEG, group, *peer_columns)
+    local = seg.select(
+        "*",
+        F.row_number().over(by_group.orderBy(*order)).alias(_IDX),
+        *[F.sum(clean[n]).over(ranged).alias(f"_loc_{n}") for n in names],
+        *[F.sum(clean[n]).over(peers).alias(f"_peer_{n}") for n in names],
+        F.count(one).over(by_group).alias("_loc_group_rows"),
+    )
+    key = F.struct(*[F.col(c) for c in peer_columns])
+
+    # Totals of the same group in all earlier segments.
+    per_group = seg.groupBy(_SEG, group).agg(F.count(one).alias("_rows"), *[F.sum(clean[n]).alias(n) for n in names])
+    last = per_group.groupBy(_SEG).agg(
+        F.max(F.struct(F.col(group).alias("g"), F.col("_rows"), *[F.col(n) for n in names])).alias("_last")
+    )
+    totals = ["_rows", *names]
+    summary = last.select(_SEG, F.col("_last.g").alias("g"), *[F.col(f"_last.{n}").alias(n) for n in totals])
+    cum_w = Window.partitionBy("g").orderBy(_SEG).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.select(_SEG, "g", *[F.sum(n).over(cum_w).alias(n) for n in totals])
+    joined = _attach_previous_segment(local, summary, ["g", *totals])
+
+    # What the following segments hold of the segment's last peer group and last group.
+    first = local.groupBy(_SEG).agg(
+        F.min(
+            F.struct(
+                F.col(group).alias("g"),
+                F.col(_IDX).alias("i"),
+                key.alias("k"),
+                F.col("_loc_group_rows").alias("group_rows"),
+                *[F.col(f"_peer_{n}").alias(n) for n in names],
+            )
+        ).alias("_first")
+    )
+    first = first.select(_SEG, "_first.*")
+    later_peers = Window.partitionBy("g", "k").orderBy(F.col(_SEG).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    later_group = Window.partitionBy("g").orderBy(F.col(_SEG).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    suffix = first.select(
+        _SEG, "g", "k",
+        F.sum("group_rows").over(later_group).alias("group_rows"),
+        *[F.sum(n).over(later_peers).alias(n) for n in names],
+    )
+    nxt = suffix.select(
+        _SEG, F.lead(F.struct("g", "k", "group_rows", *names)).over(Window.orderBy(_SEG)).alias("_next")
+    )
+    joined = joined.join(F.broadcast(nxt), _SEG, "left")
+    same_group = F.col("_next").isNotNull() & F.col("_next.g").eqNullSafe(F.col(group))
+    same_peers = same_group & F.col("_next.k").eqNullSafe(key)
+
+    out = joined
+    for n in names:
+        earlier = F.when(_continues(group), F.col(f"{_PREV}.{n}")).otherwise(F.lit(0))
+        later = F.when(same_peers, F.col(f"_next.{n}")).otherwise(F.lit(0))
+        out = out.withColumn(n, F.col(f"_loc_{n}") + earlier + later)
+    earlier_rows = F.when(_continues(group), F.col(f"{_PREV}._rows")).otherwise(F.lit(0))
+    if position:
+        out = out.withColumn(position, F.col(_IDX) + earlier_rows)
+    if group_count:
+        later_rows = F.when(same_group, F.col("_next.group_rows")).otherwise(F.lit(0))
+        out = out.withColumn(group_count, F.col("_loc_group_rows") + earlier_rows + later_rows)
+    drop = [_SEG, _IDX, _PREV, "_next", "_loc_group_rows", *[f"_loc_{n}" for n in names], *[f"_peer_{n}" for n in names]]
+    return out.drop(*drop)

@@ -122,3 +122,52 @@ def test_empty_input(spark):
     assert with_previous(df, "g", order, "v", "prev", 0.0, 4).count() == 0
     out = with_running(df, "g", order, {"s": ("sum", F.col("v"))}, segments=4)
     assert out.count() == 0 and "s" in out.columns
+
+
+@pytest.mark.parametrize("segments", [1, 3, 7, 13])
+def test_running_peers_match_range_frame(spark, segments):
+    from orderlens.operators.sequence import with_running_peers
+
+    rows = _data(5, 400)
+    df = spark.createDataFrame(rows, "g string, k int, i int, v double")
+    out = with_running_peers(
+        df, "g", [F.col("k").desc_nulls_last(), F.col("i").asc()], ["k"], [F.col("k").desc_nulls_last()],
+        {"s": F.col("v"), "c": F.col("v").isNotNull().cast("long")}, position="pos", group_count="n",
+        segments=segments,
+    )
+    got = {r.i: (r.s, r.c, r.pos, r.n) for r in out.collect()}
+    by_group: dict = {}
+    for g, k, i, v in rows:
+        by_group.setdefault(g, []).append((k, i, v))
+    for g, items in by_group.items():
+        ordered = sorted(items, key=lambda t: (-t[0], t[1]))
+        for pos, (k, i, v) in enumerate(ordered, start=1):
+            frame = [x for x in items if x[0] >= k]
+            s = sum(x[2] or 0.0 for x in frame)
+            c = sum(1 for x in frame if x[2] is not None)
+            gs, gc, gp, gn = got[i]
+            assert gs == pytest.approx(s) and gc == c and gp == pos and gn == len(items), (g, k, i)
+
+
+def test_running_peers_with_null_keys(spark):
+    from orderlens.operators.sequence import with_running_peers
+
+    rows = [(g, (None if k % 7 == 0 else k), i, v) for g, k, i, v in _data(9, 300)]
+    df = spark.createDataFrame(rows, "g string, k int, i int, v double")
+    out = with_running_peers(
+        df, "g", [F.col("k").desc_nulls_last(), F.col("i").asc()], ["k"], [F.col("k").desc_nulls_last()],
+        {"s": F.col("v")}, position="pos", group_count="n", segments=6,
+    )
+    got = {r.i: (r.s, r.pos, r.n) for r in out.collect()}
+
+    def newer_or_equal(x, k):
+        return True if k is None else (x is not None and x >= k)
+
+    by_group: dict = {}
+    for g, k, i, v in rows:
+        by_group.setdefault(g, []).append((k, i, v))
+    for items in by_group.values():
+        ordered = sorted(items, key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+        for pos, (k, i, v) in enumerate(ordered, start=1):
+            s = sum(x[2] or 0.0 for x in items if newer_or_equal(x[0], k))
+            assert got[i][0] == pytest.approx(s) and got[i][1] == pos and got[i][2] == len(items)
