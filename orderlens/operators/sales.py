@@ -173,9 +173,11 @@ def top_selling_location(orders: DataFrame) -> DataFrame:
 def product_sales_report(orders: DataFrame, recent: int = RECENT_ROWS, order_key: Column | None = None) -> DataFrame:
     """The product sales report: totals, recent mean price and top location per non-NULL product.
 
-    ``orders`` should already be deduplicated.  The three parts are each
-    aggregated by product and joined on it; their inputs are already hash
-    partitioned by product, so the joins add no shuffle of order rows.
+    ``orders`` should already be deduplicated.  Two aggregations read the
+    orders: one per (product, date), from which both the totals and the
+    recent mean price are derived, and one per (location, product) for the
+    top location.  The per-product results are joined on the product; they
+    are already hash partitioned by it, so the joins move no order rows.
     """
     known = orders.where(F.col("product_id").isNotNull())
     aggregate = sales_aggregate(known, recent, order_key)
