@@ -198,3 +198,19 @@ def test_order_state_merge_is_idempotent(spark, data_dir, scratch):
     assert spark.read.parquet(c).exceptAll(merged).count() == 0
     with pytest.raises(ValueError):
         maintenance.merge_order_state_table(spark, b, rest, b)
+
+
+def test_run_command_lists_and_runs(data_dir, scratch):
+    env = dict(os.environ, PYTHONPATH=REPO)
+    listed = subprocess.run([sys.executable, "-m", "orderlens.plans.run", "--list"], capture_output=True, env=env, cwd=REPO)
+    assert listed.returncode == 0 and b"product_sales_report" in listed.stdout
+    out = os.path.join(scratch, "report")
+    ran = subprocess.run(
+        [sys.executable, "-m", "orderlens.plans.run", "sales_totals", "--tables", f"{data_dir}/sf0.001",
+         "--out", out, "--local-mode"],
+        capture_output=True, env=env, cwd=REPO,
+    )
+    assert ran.returncode == 0, ran.stderr[-2000:]
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
+    bad = subprocess.run([sys.executable, "-m", "orderlens.plans.run", "no_such"], capture_output=True, env=env, cwd=REPO)
+    assert bad.returncode != 0
