@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import packing
+from orderlens.llm import packing, secrets, simhash, vector_search
 from orderlens.sources.tables import read_table
 
 
@@ -21,3 +21,32 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenize(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digests)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many credentials of each kind it holds, where they are, and a digest of the named ones."""
+    found = F.col("secrets")
+    named = F.filter(found, lambda x: x["kind"].isin(*secrets.PATTERN_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda x: x["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return secrets.with_secrets(documents).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS],
+        F.sha2(listed(named), 256).alias("base_sha256"), listed(found).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest id of its group of near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
