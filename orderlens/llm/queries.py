@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import packing, secrets, simhash, vector_search
+from orderlens.llm import byte_bpe, license_scan, packing, secrets, simhash, vector_search
 from orderlens.sources.tables import read_table
 
 
@@ -50,3 +50,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number and digest of its byte-level BPE tokens, and the digest of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licence notices in its text, with labels as text."""
+    found = license_scan.scan(read_table(spark, folder, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
