@@ -1,31 +1,32 @@
 """Fingerprints of documents that add up over their paragraphs.
 
 Each paragraph (line) is hashed to a wide vector and a document's fingerprint is
-the sum of these vectors, every number modulo 2**32.  The order of paragraphs
+the sum of these vectors, every number modulo a power of two.  The order of paragraphs
 does not matter, and a paragraph is put in or taken out by adding or subtracting
 its own fingerprint.  The first numbers hash the paragraph as a whole and tell
 whether two documents are equal; the others count the set bits in the hashes of
-its word pairs and tell how alike two documents are.
+its word pairs and tell how alike two documents are (up to about four million
+word pairs, when these counts start anew).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MODULUS_BITS = 32
-MASK = (1 << MODULUS_BITS) - 1
-WHOLE_HASHES = 4
-PAIR_HASHES = 2
-_TWO_FIELDS = (1 << MODULUS_BITS) | 1
-
+from orderlens.llm.columns import computed_once
 
-def _high(number: Column) -> Column:
-    return F.shiftrightunsigned(number, MODULUS_BITS)
+WHOLE_BITS = 32
+COUNT_BITS = 21
+WHOLE_HASHES = 2
+#: Counts that share one sum: 63 in 21 sums, which keeps the generated code small enough to be compiled.
+_FIELDS = range(0, 63, COUNT_BITS)
 
 
-def _low(number: Column) -> Column:
-    return number.bitwiseAND(F.lit(MASK))
+def _low(number: Column, bits: int) -> Column:
+    return number.bitwiseAND(F.lit((1 << bits) - 1))
 
 
 def fingerprints(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -35,36 +36,39 @@ def fingerprints(documents: DataFrame, text_column: str = "text") -> DataFrame:
     ``fingerprint`` is replaced.
     """
     kept = [c for c in documents.columns if c not in (text_column, "fingerprint")]
-    others = F.struct(*[F.col(c) for c in kept]) if kept else F.lit(0)
-    wholes = [F.xxhash64("paragraph", F.lit(n)) for n in range(WHOLE_HASHES)]
-    words = F.split("paragraph", " ")
-    pairs = (
-        documents.select(F.monotonically_increasing_id().alias("row"), others.alias("others"),
-                         F.explode(F.split(F.coalesce(text_column, F.lit("")), "\n")).alias("paragraph"))
-        .select("row", "others", words.alias("words"), *[x.alias(f"whole{n}") for n, x in enumerate(wholes)])
-        .select("row", "others", *[f"whole{n}" for n in range(WHOLE_HASHES)],
-                F.posexplode(F.arrays_zip(F.col("words").alias("first"), F.slice("words", F.lit(2), F.size("words")).alias("second"))).alias("at", "pair"))
-        .withColumns({f"pair{n}": F.xxhash64("pair.first", "pair.second", F.lit(n)) for n in range(PAIR_HASHES)})
-    )
-    once = [F.sum(F.when(F.col("at") == 0, half(F.col(f"whole{n}"))).otherwise(F.lit(0))) for n in range(WHOLE_HASHES) for half in (_high, _low)]
-    # Two counts in each sum: one in its upper and one in its lower 32 bits.
-    counts = [F.sum(F.shiftrightunsigned(f"pair{n}", bit).bitwiseAND(F.lit(_TWO_FIELDS))) for n in range(PAIR_HASHES) for bit in range(MODULUS_BITS)]
-    summed = pairs.groupBy("row").agg(
-        F.first("others").alias("others"), F.count("*").alias("pairs"),
-        *[x.alias(f"once{n}") for n, x in enumerate(once)], *[x.alias(f"count{n}") for n, x in enumerate(counts)])
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("row"), *kept).alias("others"),
+                             F.coalesce(text_column, F.lit("")).alias("text"))
+    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(*[F.xxhash64(x, F.lit(n)).alias(f"h{n}") for n in range(WHOLE_HASHES)]))
+
+    def total(n: int, half: Callable[[Column], Column]) -> Column:
+        return F.aggregate("hashes", F.lit(0).cast("long"), lambda sum_, x: _low(sum_ + half(x[f"h{n}"]), WHOLE_BITS))
+
+    halves = (lambda x: _low(x, WHOLE_BITS), lambda x: F.shiftrightunsigned(x, WHOLE_BITS))
+    # Line ends become words, so that a paragraph has the same pairs wherever it stands.
+    words = F.split(F.concat(F.lit("\n "), F.replace("text", F.lit("\n"), F.lit(" \n ")), F.lit(" \n")), " ")
+    found = computed_once(texts, ["row", "others"], hashes=hashes, words=words)
+    found = computed_once(
+        found, ["row", "others"], whole=F.array(*[total(n, half) for n in range(WHOLE_HASHES) for half in halves]),
+        word_pairs=F.arrays_zip(F.col("words").alias("first"), F.slice("words", F.lit(2), F.size("words")).alias("second")))
+    pairs = found.select("row", "others", "whole", F.explode("word_pairs").alias("pair")).where("pair.second is not null").select(
+        "row", "others", "whole", F.xxhash64("pair.first", "pair.second").alias("hash"))
+    fields = F.lit(sum(1 << field for field in _FIELDS))
+    summed = pairs.groupBy("row", "others", "whole").agg(
+        F.count("*").alias("pairs"),
+        *[F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(fields)).alias(f"count{bit}") for bit in range(COUNT_BITS)])
     fingerprint = F.struct(
-        F.array(*[_low(F.col(f"once{n}")) for n in range(len(once))]).alias("whole"),
-        F.array(*[half(F.col(f"count{n}")) for n in range(len(counts)) for half in (_high, _low)]).alias("bits"),
+        "whole",
+        F.array(*[_low(F.shiftrightunsigned(f"count{bit}", field), COUNT_BITS) for bit in range(COUNT_BITS) for field in _FIELDS]).alias("bits"),
         "pairs")
     return summed.select(*[F.col("others")[c].alias(c) for c in kept], fingerprint.alias("fingerprint"))
 
 
 def _combined(a: Column, b: Column, sign: int) -> Column:
-    def each(x: Column, y: Column) -> Column:
-        return _low(x + sign * y)
+    def each(bits: int):
+        return lambda x, y: _low(x + sign * y, bits)
 
-    return F.struct(F.zip_with(a["whole"], b["whole"], each).alias("whole"), F.zip_with(a["bits"], b["bits"], each).alias("bits"),
-                    _low(a["pairs"] + sign * b["pairs"]).alias("pairs"))
+    return F.struct(F.zip_with(a["whole"], b["whole"], each(WHOLE_BITS)).alias("whole"),
+                    F.zip_with(a["bits"], b["bits"], each(COUNT_BITS)).alias("bits"), (a["pairs"] + sign * b["pairs"]).alias("pairs"))
 
 
 def inserted(fingerprint: Column, paragraphs: Column) -> Column:
@@ -79,7 +83,7 @@ def deleted(fingerprint: Column, paragraphs: Column) -> Column:
 
 def text_of(fingerprint: Column) -> Column:
     """The part that tells equality, as hexadecimal text."""
-    return F.lower(F.array_join(F.transform(fingerprint["whole"], lambda x: F.lpad(F.hex(x), MODULUS_BITS // 4, "0")), ""))
+    return F.lower(F.array_join(F.transform(fingerprint["whole"], lambda x: F.lpad(F.hex(x), WHOLE_BITS // 4, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:

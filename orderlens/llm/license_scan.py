@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import computed_once
+
 #: Characters between words, once A-Z are lower-cased: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that count only word for word: phrase and label.
@@ -66,9 +68,11 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     words and no places; repeated rows each give a row.
     """
     row = Window.partitionBy("row", "notice").orderBy("diagonal")
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = computed_once(texts, ["row", "id"], words=words(F.col("text")))
+    found = computed_once(found, ["row", "id"], n_words=F.size("words").cast("long"), pairs=word_pairs(F.col("words")))
     pairs = (
-        documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
-        .select("row", "id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(word_pairs(F.col("words"))).alias("position", "pair"))
+        found.select("row", "id", "n_words", F.posexplode_outer("pairs").alias("position", "pair"))
         .select("row", "id", "n_words", "position", F.col("pair.first").alias("first"), F.col("pair.second").alias("second"))
         .withColumn("own", F.xxhash64("first", "second"))
     )
