@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, license_scan, packing, secrets, simhash, vector_search
+from orderlens.llm import byte_bpe, license_scan, packing, repeats, secrets, simhash, vector_search
 from orderlens.sources.tables import read_table
 
 
@@ -66,3 +66,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the licence notices in its text, with labels as text."""
     found = license_scan.scan(read_table(spark, folder, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many bytes repeat passages that stand earlier, and a digest of the others."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
