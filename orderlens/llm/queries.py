@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, license_scan, packing, repeats, secrets, simhash, vector_search
+from orderlens.llm import byte_bpe, license_scan, packing, repeats, secrets, simhash, toxicity, vector_search
 from orderlens.sources.tables import read_table
 
 
@@ -74,3 +74,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is toxic, and whether its id is held out from training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    classifier = toxicity.learn(documents, read_table(spark, folder, "labels"))
+    return toxicity.with_score(documents, classifier).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
