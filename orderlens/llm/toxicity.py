@@ -1,9 +1,10 @@
 """Scoring texts for toxicity by weak supervision.
 
 Many voters look at a text: a list of abusive words, word stems that labelled
-texts suggest, and patterns of how people shout.  A generative label model
-estimates from their votes how accurate each is and which of them move together,
-and gives every text of the sample the probability of being toxic.  On these a
+texts suggest, and patterns of how people shout.  The given labels
+are one voter more.  A generative label model estimates from the votes how
+accurate each voter is and which of them move together, and gives every text of
+the sample the probability of being toxic.  On these a
 linear classifier over hashed word stems is trained, which then scores all texts.
 """
 
@@ -13,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Most labelled texts to learn from.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 ABUSIVE = "idiot moron stupid loser scum trash worthless pathetic disgusting clown dumb filthy bastard bitch asshole retard".split()
 PATTERNS = [re.compile(r"!{3,}"), re.compile(r"\b(?:shut up|go to hell|drop dead|kill yourself)\b", re.IGNORECASE)]
 STEMS = (4, 5, 6)
@@ -29,6 +31,10 @@ BUCKETS = 1 << 18
 SUGGESTED = 96
 LEAST_TEXTS = 5
 CORRELATED = 0.3
+#: How often a label says toxic of toxic and of other texts.
+LABELS_RIGHT = 0.99, 0.002
+#: The stems that vote and that the classifier weighs are those whose number of toxic texts is so many standard deviations from chance.
+TELLING = 9.0
 ROUNDS = 25
 STEPS = 150
 KNOWN_WORDS = 400_000
@@ -40,36 +46,40 @@ def words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
+@lru_cache(maxsize=KNOWN_WORDS)
 def stems(word: str) -> list[int]:
     """The buckets of a word's stems."""
     return [zlib.crc32(f"{size}{word[:size]}".encode()) % BUCKETS for size in STEMS if len(word) >= size]
 
 
+def beyond_chance(columns: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Per bucket, how many standard deviations its toxic texts lie above what ``share`` of its texts would be."""
+    texts = np.bincount(columns, minlength=BUCKETS)
+    spread = np.sqrt(np.maximum(texts, 1) * share * (1 - share)) + 1e-9
+    return np.where(texts >= LEAST_TEXTS, (np.bincount(columns, toxic, BUCKETS) - share * texts) / spread, 0)
+
+
 def vote(found: list[set[int]], texts: list[str], labels: np.ndarray) -> np.ndarray:
     """A column of votes, 0 or 1, per voter; stems suggested by the labels vote beside the fixed ones."""
-    counts = np.zeros((2, BUCKETS))
-    for buckets, label in zip(found, labels):
-        counts[int(label), list(buckets)] += 1
-    totals = np.maximum(1, np.bincount(labels, minlength=2))
-    lift = np.log((counts[1] + 0.5) / (totals[1] + 1)) - np.log((counts[0] + 0.5) / (totals[0] + 1))
-    lift[counts[1] < LEAST_TEXTS] = -np.inf
-    suggested = [int(x) for x in np.argsort(-lift, kind="stable")[:SUGGESTED] if lift[x] > 2]
+    rows, columns = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.array([x for buckets in found for x in buckets], "i8")
+    strength = beyond_chance(columns, labels[rows], float(labels.mean()))
+    suggested = [int(x) for x in np.argsort(-strength, kind="stable")[:SUGGESTED] if strength[x] > TELLING]
     listed = [set(stems(word)) for word in ABUSIVE]
     columns = [[x in buckets for buckets in found] for x in suggested]
     columns += [[bool(x) and x <= buckets for buckets in found] for x in listed]
     columns += [[bool(x.search(text)) for text in texts] for x in PATTERNS]
+    columns.append(labels > 0)
     return np.array(columns, "f8").T
 
 
-def posterior_labels(votes: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The probability of each text being toxic, by a label model fitted to the votes alone.
+def posterior_labels(votes: np.ndarray) -> np.ndarray:
+    """The probability of each text being toxic, by a label model fitted to the votes; it starts from the last voter's.
 
-    The model holds how often each voter votes on toxic and on other texts.
+    The model holds how often each voter votes on toxic and on other texts.  All
+    but the last vote for toxic or abstain.
     Voters that still move together once the label is known share one weight.
     """
-    probability = np.where(votes.any(axis=1), 0.9, 0.02)
-    share = min(max(toxic_share, 0.01), 0.99)
-    weight = np.ones(votes.shape[1])
+    probability, share = np.where(votes[:, -1] > 0, 0.95, 0.01), min(max(votes[:, -1].mean(), 0.001), 0.999)
     for _ in range(ROUNDS):
         on_toxic = (probability @ votes + 0.1) / (probability.sum() + 1)
         on_other = ((1 - probability) @ votes + 0.01) / ((1 - probability).sum() + 1)
@@ -77,8 +87,9 @@ def posterior_labels(votes: np.ndarray, toxic_share: float) -> np.ndarray:
         rest = votes - expected
         spread = np.sqrt((rest * rest).sum(axis=0)) + 1e-9
         weight = 1 / np.maximum(1, (np.abs(rest.T @ rest / np.outer(spread, spread)) > CORRELATED).sum(axis=0))
+        weight[-1], on_toxic[-1], on_other[-1] = 1, *LABELS_RIGHT  # the labels hold the meaning of "toxic" in place
         yes, no = np.log(on_toxic / on_other), np.log((1 - on_toxic) / (1 - on_other))
-        odds = np.log(share / (1 - share)) + (votes * yes + (1 - votes) * no) @ weight
+        odds = np.log(share / (1 - share)) + votes @ (yes * weight) + (1 - votes[:, -1]) * no[-1]
         probability = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return probability
 
@@ -106,9 +117,11 @@ def fit(texts: list[str], labels: np.ndarray) -> Classifier:
     if not len(texts):
         return Classifier(np.zeros(BUCKETS, "f4"), -3.0)
     listed = [[x for word in sorted(words(text)) for x in stems(word)] for text in texts]
-    target = posterior_labels(vote([set(x) for x in listed], texts, labels), float(labels.mean()))
+    target = posterior_labels(vote([set(x) for x in listed], texts, labels))
     rows = np.repeat(np.arange(len(listed)), [len(x) for x in listed])
     columns = np.fromiter((x for buckets in listed for x in buckets), "i8", len(rows))
+    telling = (np.abs(beyond_chance(columns, target[rows], float(target.mean()))) > TELLING)[columns]
+    rows, columns = rows[telling], columns[telling]
     weights, bias, seen, seen_bias = np.zeros(BUCKETS), -3.0, np.full(BUCKETS, 1e-6), 1e-6
     for _ in range(STEPS):  # gradient steps scaled by the size of earlier gradients
         odds = np.bincount(rows, weights[columns], len(listed)) + bias
