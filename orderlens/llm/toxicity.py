@@ -46,7 +46,7 @@ def words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-@lru_cache(maxsize=KNOWN_WORDS)
+@lru_cache(maxsize=100_000)
 def stems(word: str) -> list[int]:
     """The buckets of a word's stems."""
     return [zlib.crc32(f"{size}{word[:size]}".encode()) % BUCKETS for size in STEMS if len(word) >= size]
@@ -59,17 +59,21 @@ def beyond_chance(columns: np.ndarray, toxic: np.ndarray, share: float) -> np.nd
     return np.where(texts >= LEAST_TEXTS, (np.bincount(columns, toxic, BUCKETS) - share * texts) / spread, 0)
 
 
-def vote(found: list[set[int]], texts: list[str], labels: np.ndarray) -> np.ndarray:
-    """A column of votes, 0 or 1, per voter; stems suggested by the labels vote beside the fixed ones."""
-    rows, columns = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.array([x for buckets in found for x in buckets], "i8")
+def vote(rows: np.ndarray, columns: np.ndarray, texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """A column of votes, 0 or 1, per voter, from the ``columns`` (stems) that each of the ``rows`` (texts) has.
+
+    Stems suggested by the labels vote beside the fixed voters; the labels come last.
+    """
     strength = beyond_chance(columns, labels[rows], float(labels.mean()))
     suggested = [int(x) for x in np.argsort(-strength, kind="stable")[:SUGGESTED] if strength[x] > TELLING]
-    listed = [set(stems(word)) for word in ABUSIVE]
-    columns = [[x in buckets for buckets in found] for x in suggested]
-    columns += [[bool(x) and x <= buckets for buckets in found] for x in listed]
-    columns += [[bool(x.search(text)) for text in texts] for x in PATTERNS]
-    columns.append(labels > 0)
-    return np.array(columns, "f8").T
+    voters = sorted({*suggested, *(stems(word)[-1] for word in ABUSIVE)})
+    voter = np.full(BUCKETS, -1)
+    voter[voters] = np.arange(len(voters))
+    by_stem = np.zeros((len(texts), len(voters)))
+    votes = voter[columns] >= 0
+    by_stem[rows[votes], voter[columns[votes]]] = 1
+    by_pattern = np.array([[bool(x.search(text)) for x in PATTERNS] for text in texts], "f8")
+    return np.column_stack([by_stem, by_pattern, labels > 0])
 
 
 def posterior_labels(votes: np.ndarray) -> np.ndarray:
@@ -116,10 +120,9 @@ def fit(texts: list[str], labels: np.ndarray) -> Classifier:
     """A classifier trained on the posterior labels of the texts."""
     if not len(texts):
         return Classifier(np.zeros(BUCKETS, "f4"), -3.0)
-    listed = [[x for word in sorted(words(text)) for x in stems(word)] for text in texts]
-    target = posterior_labels(vote([set(x) for x in listed], texts, labels))
-    rows = np.repeat(np.arange(len(listed)), [len(x) for x in listed])
-    columns = np.fromiter((x for buckets in listed for x in buckets), "i8", len(rows))
+    listed = [np.array([x for word in sorted(words(text)) for x in stems(word)], "i4") for text in texts]
+    rows, columns = np.repeat(np.arange(len(listed), dtype="i4"), [len(x) for x in listed]), np.concatenate(listed)
+    target = posterior_labels(vote(rows, columns, texts, labels))
     telling = (np.abs(beyond_chance(columns, target[rows], float(target.mean()))) > TELLING)[columns]
     rows, columns = rows[telling], columns[telling]
     weights, bias, seen, seen_bias = np.zeros(BUCKETS), -3.0, np.full(BUCKETS, 1e-6), 1e-6
