@@ -233,6 +233,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_anchors(batches):
             shard = shard.sort_by([("id", "ascending"), ("start", "ascending")])
+            places = np.array([shard["id"].to_numpy(), shard["start"].to_numpy()])
+            shard = shard.filter(pa.array(np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(axis=0)])))  # repeated rows
             texts = shard["bytes"].to_pylist()
             firsts = np.cumsum([0, *(len(x) + 1 for x in texts)])
             repeated = repeated_starts(texts)
