@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,12 @@ class WordEncoder:
         return [b"".join(map(look_up, of_text)) for of_text in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps the words it knows from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
              capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: the id, ``piece`` (from 0), ``start``, ``length`` and ``ids``.
@@ -78,7 +85,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id
     size, end = 4 * capacity, np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 some = batch.slice(at, DOCUMENTS_AT_ONCE)
