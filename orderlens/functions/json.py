@@ -1,8 +1,9 @@
 """Checks on raw JSON text, built from Spark's JSON and VARIANT functions.
 
-These classify a line without a Python UDF: ``try_parse_json`` tells valid JSON
-from broken text, ``json_object_keys`` lists the top-level names of an object,
-and ``schema_of_variant`` reports each field's JSON type.
+These classify a line without a Python UDF: ``json_array_length`` of the text in
+brackets tells one JSON value from broken text and from text that goes on after
+the value, ``json_object_keys`` lists the top-level names of an object, and
+``schema_of_variant`` reports each field's JSON type.
 
 Parsing is the expensive part, so each line is parsed once into helper
 columns (its keys, and its named fields as VARIANT values) and every rule is
@@ -25,25 +26,45 @@ from orderlens.functions.orders import is_blank
 TEXT_TYPES = ("STRING", "VOID")
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "VOID")
 
+# Parser options that accept standard JSON only.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _TEXT = "_json_text"
-_VALUE = "_json_value"
 _KEYS = "_json_keys"
 _FIELDS = "_json_fields"
 
 
-def json_value(text: Column) -> Column:
-    """The text parsed as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+def is_one_value(text: Column) -> Column:
+    """The text is one JSON value and nothing follows it; false for NULL.
+
+    Spark's parsers stop after the first value.  In brackets, whatever follows
+    it breaks the array or adds an element, unless it closes the array itself;
+    such text is looked at again inside an object, which a bracket breaks.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    named = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(listed & (~F.contains(text, F.lit("]")) | named), F.lit(False))
+
+
+def one_value(text: Column) -> Column:
+    """The text if it is one JSON value, else NULL."""
+    return F.when(is_one_value(text), text)
+
+
+def finite(number: Column) -> Column:
+    """The number, or NULL if it is infinite, as quoted text like ``"Infinity"`` is read; NaN stays."""
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 def object_keys(text: Column) -> Column:
     """Top-level field names when the text is one JSON object, else NULL."""
-    return F.json_object_keys(text)
+    return F.json_object_keys(one_value(text))
 
 
 def is_valid_json(text: Column) -> Column:
-    """The text is one JSON value (objects with repeated names count as valid)."""
-    return json_value(text).isNotNull() | object_keys(text).isNotNull()
+    """The text is one value of standard JSON (objects with repeated names count as valid)."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STANDARD_JSON)
+    return is_one_value(text) & listed.isNotNull()
 
 
 def is_object(text: Column) -> Column:
@@ -85,7 +106,7 @@ def with_record_check(
 ) -> DataFrame:
     """Add ``alias``: the first rule the JSON record text fails, or NULL for a valid record.
 
-    Rules in order: ``empty`` (blank), ``malformed`` (not valid JSON),
+    Rules in order: ``empty`` (blank), ``malformed`` (not one valid JSON value),
     ``not_object``, ``missing_field`` (a named field is absent, names matched
     exactly) and ``wrong_type`` (a ``numeric`` field is not a number or null,
     another field not a string or null).  Extra fields are allowed.  Each line
@@ -102,7 +123,7 @@ def with_record_check(
     well_typed = _all([field_type_ok(F.col(f"{_FIELDS}.{f}"), f in numeric) for f in fields])
     reason = (
         F.when(is_blank(F.col(_TEXT)), F.lit("empty"))
-        .when(keys.isNull() & json_value(F.col(_TEXT)).isNull(), F.lit("malformed"))
+        .when(keys.isNull() & ~is_valid_json(F.col(_TEXT)), F.lit("malformed"))
         .when(keys.isNull(), F.lit("not_object"))
         .when(~present, F.lit("missing_field"))
         .when(~well_typed, F.lit("wrong_type"))
@@ -111,13 +132,24 @@ def with_record_check(
 
 
 def with_json_shape(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_blank``, ``_valid`` and ``_object`` flags, parsing the text once per row."""
-    parsed = df.withColumn(_TEXT, text).withColumn(_VALUE, json_value(F.col(_TEXT))).withColumn(
-        _KEYS, object_keys(F.col(_TEXT))
-    )
+    """Add ``_blank``, ``_valid`` and ``_object`` flags; only non-objects are parsed a second time."""
+    parsed = df.withColumn(_TEXT, text).withColumn("_object", is_object(F.col(_TEXT)))
     return parsed.select(
         "*",
         F.coalesce(is_blank(F.col(_TEXT)), F.lit(False)).alias("_blank"),
-        (F.col(_VALUE).isNotNull() | F.col(_KEYS).isNotNull()).alias("_valid"),
-        F.col(_KEYS).isNotNull().alias("_object"),
-    ).drop(_TEXT, _VALUE, _KEYS)
+        (F.col("_object") | is_valid_json(F.col(_TEXT))).alias("_valid"),
+    ).drop(_TEXT)
+
+
+def typed_or_rejected(checked: DataFrame, schema: StructType, line_col: str) -> DataFrame:
+    """Checked lines as ``file_name``, ``line_no``, ``reason``, ``line`` and the record's fields.
+
+    Valid lines (no reason) carry the typed fields and no text; rejected ones
+    their unchanged text and no fields.
+    """
+    valid = F.col("reason").isNull()
+    parsed = checked.withColumn(_FIELDS, F.from_json(F.when(valid, F.col(line_col)), schema))
+    return parsed.select(
+        "file_name", "line_no", "reason", F.when(~valid, F.col(line_col)).alias("line"),
+        *[F.col(f"{_FIELDS}.{name}").alias(name) for name in schema.names],
+    )

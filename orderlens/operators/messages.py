@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS, ORDER_SCHEMA, STRICT_ORDER_COLUMNS
-from orderlens.functions.json import field_type_ok, record_fields
+from orderlens.functions.json import field_type_ok, finite, is_one_value, one_value, record_fields
 from orderlens.functions.orders import order_instant
 from orderlens.operators.sequence import with_running
 
@@ -32,12 +32,15 @@ def decode_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
     Field names match exactly, missing fields are NULL, extra fields are
     ignored, numbers in text fields keep their text and a quoted ``"NaN"``
-    price is NaN.  A NULL, empty, broken, ``null`` or array value gives all
-    eight fields NULL; redelivered copies give their own rows.
+    price is NaN, any other quoted price NULL.  A NULL, empty, broken, ``null``
+    or array value, or text after the object, gives all eight fields NULL;
+    redelivered copies give their own rows.
     """
     keep = MESSAGE_KEYS if keep is None else keep
-    parsed = F.from_json(message_text(), ORDER_SCHEMA)
-    return messages.select(*keep, *[parsed[c].alias(c) for c in ORDER_COLUMNS])
+    parsed = F.from_json(one_value(message_text()), ORDER_SCHEMA)
+    fields = {c: parsed[c] for c in ORDER_COLUMNS}
+    fields["price"] = finite(fields["price"])
+    return messages.select(*keep, *[value.alias(c) for c, value in fields.items()])
 
 
 def decode_orders_strict(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -51,7 +54,8 @@ def decode_orders_strict(messages: DataFrame, keep: list[str] | None = None) ->
     keep = MESSAGE_KEYS if keep is None else keep
     # One parse gives every field as a VARIANT: SQL NULL when absent (or when
     # the value is not an object), a VARIANT of type VOID when JSON null.
-    parsed = messages.select(*keep, record_fields(message_text(), STRICT_ORDER_COLUMNS).alias("_f"))
+    single = messages.where(is_one_value(message_text()))
+    parsed = single.select(*keep, record_fields(message_text(), STRICT_ORDER_COLUMNS).alias("_f"))
     field = {c: F.col(f"_f.{c}") for c in STRICT_ORDER_COLUMNS}
     complete = [field[c].isNotNull() & field_type_ok(field[c], c == "price") for c in STRICT_ORDER_COLUMNS]
     kept = parsed.where(reduce(lambda a, b: a & b, complete))
@@ -159,7 +163,8 @@ def late_message_drops(
         segments=segments,
     )
     watermark = F.col("_latest_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    windows = scanned.where(F.col("_event").isNotNull()).select(
+    # A window ends after the instants in it, so only messages behind the watermark can have a closed one.
+    windows = scanned.where(F.col("_event") < watermark).select(
         "partition", "offset", "location", "_event",
         watermark.alias("_watermark"),
         F.window("_event", size, slide).alias("_window"),

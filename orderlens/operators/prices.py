@@ -26,7 +26,8 @@ def price_order(order_key: Column | None = None, columns: list[str] | None = Non
     """Oldest-first order of a product's rows: date text (or ``order_key``), order id, price, the rest.
 
     ``columns`` limits the tie-breaking columns to those a frame has (all order
-    columns by default); NULLs sort first everywhere.
+    columns by default).  All ascend, NULLs first, which is how Spark sorts columns
+    without a direction.
     """
     present = ORDER_COLUMNS if columns is None else [c for c in ORDER_COLUMNS if c in columns]
     first = F.col("order_date") if order_key is None else order_key
@@ -34,7 +35,7 @@ def price_order(order_key: Column | None = None, columns: list[str] | None = Non
     skip = ("product_id", "order_date") if order_key is None else ("product_id",)
     rest = [c for c in present if c not in skip]
     rest_order = [c for c in ("order_id", "price") if c in rest] + [c for c in rest if c not in ("order_id", "price")]
-    return [first.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest_order]
+    return [first] + [F.col(c) for c in rest_order]
 
 
 def previous_prices(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import is_net
-from orderlens.operators.sequence import with_running_peers
+from orderlens.operators.sequence import with_running_peers, with_running_totals
 
 RECENT_ROWS = 5
 RECENT_AVERAGE = "avg_sales_amount_last_5_selling_days"
@@ -49,42 +49,21 @@ def _recency_key(order_key: Column | None) -> Column:
     return F.col("order_date") if order_key is None else order_key
 
 
-def _product_date_summary(orders: DataFrame, order_key: Column | None) -> DataFrame:
-    """Per (product, recency key): rows, priced rows, price sum and the net measures.
+def _recent_prices(orders: DataFrame, recent: int, order_key: Column | None) -> DataFrame:
+    """Sum and number of the recent known prices per product.
 
-    The input of every recency step, and of the per-product totals, so that a
-    report reads the deduplicated orders once for both.
+    A row is recent when fewer than ``recent`` rows of its product are strictly
+    newer.  Rows are first summed per (product, recency key).  Only the
+    ``recent`` newest keys of a product can qualify, so a row-number filter
+    keeps at most that many keys per product; Spark applies the limit on the map
+    side too (WindowGroupLimit), so the shuffle carries a bounded number of rows
+    per product however large it is.
     """
-    net = is_net("status")
-    price = F.col("price").cast("double")
-    return orders.groupBy(F.col("product_id"), _recency_key(order_key).alias("_rk")).agg(
+    summary = orders.groupBy(F.col("product_id"), _recency_key(order_key).alias("_rk")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("price").alias("_priced"),
-        F.sum(price).alias("_price_sum"),
-        F.count_if(net).alias("_net_rows"),
-        F.sum(F.when(net, price)).alias("_net_sum"),
+        F.sum(F.col("price").cast("double")).alias("_price_sum"),
     )
-
-
-def _totals_from_summary(summary: DataFrame) -> DataFrame:
-    """Per-product net and gross totals, summed from the (product, recency key) summary."""
-    return summary.groupBy("product_id").agg(
-        F.sum("_net_rows").alias("net_sales_amount"),
-        F.sum("_net_sum").alias("net_sales_price"),
-        F.sum("_rows").alias("gross_sales_amount"),
-        F.sum("_price_sum").alias("gross_sales_price"),
-    )
-
-
-def _recent_average_from_summary(summary: DataFrame, recent: int) -> DataFrame:
-    """Mean recent price per product from the (product, recency key) summary.
-
-    A row is recent when fewer than ``recent`` rows of its product are strictly
-    newer.  Only the ``recent`` newest keys of a product can qualify, so a
-    row-number filter keeps at most that many keys per product; Spark applies
-    the limit on the map side too (WindowGroupLimit), so the shuffle carries a
-    bounded number of rows per product however large it is.
-    """
     newest = Window.partitionBy("product_id").orderBy(F.col("_rk").desc_nulls_last())
     top = summary.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= recent)
     before = newest.rowsBetween(Window.unboundedPreceding, -1)
@@ -117,19 +96,18 @@ def recent_average_price(orders: DataFrame, recent: int = RECENT_ROWS, order_key
     Recency orders ``order_date`` as text, newest first, NULL dates oldest; pass
     ``order_key`` (for example the parsed instant) to order by something else.
     """
-    summary = _product_date_summary(orders, order_key)
-    counts = summary.groupBy("product_id").agg(F.sum("_rows").alias("_product_rows"))
-    avg = _recent_average_from_summary(summary, recent)
-    joined = _join_on_product(counts, avg)
+    counts = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("_product_rows"))
+    joined = _join_on_product(counts, _recent_prices(orders, recent, order_key))
     return joined.select("product_id", _recent_average_column(F.col("_product_rows")).alias(RECENT_AVERAGE))
 
 
 def sales_aggregate(orders: DataFrame, recent: int = RECENT_ROWS, order_key: Column | None = None) -> DataFrame:
-    """Per product: net and gross counts and revenue plus the recent mean price."""
-    summary = _product_date_summary(orders, order_key)
-    totals = _totals_from_summary(summary)
-    avg = _recent_average_from_summary(summary, recent)
-    joined = _join_on_product(totals, avg)
+    """Per product: net and gross counts and revenue plus the recent mean price.
+
+    The totals are summed straight from the orders, where map-side sums leave
+    one row per product and task; only the recent mean groups by date.
+    """
+    joined = _join_on_product(sales_totals(orders), _recent_prices(orders, recent, order_key))
     return joined.select(
         "product_id", *SALES_COLUMNS, _recent_average_column(F.col("gross_sales_amount")).alias(RECENT_AVERAGE)
     )
@@ -143,14 +121,12 @@ def location_counts(orders: DataFrame) -> DataFrame:
 def location_ranks(orders: DataFrame) -> DataFrame:
     """Number each product's locations 1, 2, ... by order count, largest first, ties by name, NULL last.
 
-    The window holds one row per distinct location of a product, so its size is
-    bounded by the number of delivery locations, not by the number of orders.
+    Locations are free text, so a product can have very many; a balanced ordered
+    scan numbers them without gathering a product in one task.
     """
-    counts = location_counts(orders)
-    w = Window.partitionBy("product_id").orderBy(
-        F.col("location_cnt").desc(), F.col("location").asc_nulls_last()
-    )
-    return counts.select("product_id", "location", "location_cnt", F.row_number().over(w).alias("top_location"))
+    largest_first = [F.col("location_cnt").desc(), F.col("location").asc_nulls_last()]
+    numbered = with_running_totals(location_counts(orders), "product_id", largest_first, {"top_location": F.lit(1)})
+    return numbered.select("product_id", "location", "location_cnt", F.col("top_location").cast("int").alias("top_location"))
 
 
 def top_selling_location(orders: DataFrame) -> DataFrame:
@@ -173,11 +149,11 @@ def top_selling_location(orders: DataFrame) -> DataFrame:
 def product_sales_report(orders: DataFrame, recent: int = RECENT_ROWS, order_key: Column | None = None) -> DataFrame:
     """The product sales report: totals, recent mean price and top location per non-NULL product.
 
-    ``orders`` should already be deduplicated.  Two aggregations read the
-    orders: one per (product, date), from which both the totals and the
-    recent mean price are derived, and one per (location, product) for the
-    top location.  The per-product results are joined on the product; they
-    are already hash partitioned by it, so the joins move no order rows.
+    ``orders`` should already be deduplicated.  Three aggregations read the
+    orders: per product for the totals, per (product, date) for the recent mean
+    price, and per (location, product) for the top location.  The per-product
+    results are joined on the product; they are already hash partitioned by it,
+    so the joins move no order rows.
     """
     known = orders.where(F.col("product_id").isNotNull())
     aggregate = sales_aggregate(known, recent, order_key)

@@ -12,12 +12,12 @@ whole job.  The scans here split the work differently:
    session's checkpoint folder.  The scan reads them twice (rows and a
    per-segment summary); Spark would otherwise plan two range exchanges whose
    sampled bounds can differ, and a lost executor is re-read from shared
-   storage instead of recomputed.  Then compute the scan locally per
-   ``(segment, group)`` with an ordinary window.
+   storage instead of recomputed.  Then give each segment a task of its own and
+   compute the scan per ``(segment, group)`` with an ordinary window.
 3. Repair each segment's first group from the segments before it.  A group's
    rows occupy consecutive segments, so only the last group of a segment can
-   continue into the next.  The repair table has one row per segment, at most
-   ``MAX_SEGMENTS`` rows whatever the data size, and is broadcast.
+   continue into the next.  The repair table has one row per segment, placed
+   like the rows, so that the join moves none of them.
 
 The group sorts ascending with NULLs first (the order of ``max`` over structs,
 where NULL is lowest).  The order columns may use any direction, but together
@@ -39,26 +39,17 @@ _PREV = "_prev"
 
 # Aim for segments of about this many bytes (Catalyst's estimate of the input).
 TARGET_SEGMENT_BYTES = 256 * 1024 * 1024
-# Upper bound on the segment count, and so on the rows of the broadcast repair
-# table; beyond it segments grow instead (windows over them sort and spill).
-MAX_SEGMENTS = 16384
 
 
 def _estimated_bytes(df: DataFrame) -> int:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def default_segments(df: DataFrame) -> int:
-    """Segment count: enough for about ``TARGET_SEGMENT_BYTES`` per segment, at least the shuffle width.
-
-    Capped at ``MAX_SEGMENTS``, which bounds the broadcast repair table.
-    """
+    """Segment count: enough for about ``TARGET_SEGMENT_BYTES`` per segment, at least the shuffle width."""
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     by_size = -(-_estimated_bytes(df) // TARGET_SEGMENT_BYTES)
-    return int(min(MAX_SEGMENTS, max(width, by_size, 1)))
+    return max(width, by_size, 1)
 
 
 def segment(
@@ -84,28 +75,26 @@ def segment(
     return df.sparkSession.read.parquet(target)
 
 
-def _segmented(
-    df: DataFrame, group: str, order: list[Column], segments: int | None, segmented: DataFrame | None = None
-) -> DataFrame:
-    if segmented is not None:
-        return segmented
-    return segment(df, group, order, segments)
+def _placed(table: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of a segmented table with one segment per task, and the number of tasks."""
+    last = table.agg(F.max(_SEG)).first()[0]
+    tasks = 1 if last is None else last + 1
+    return table.repartitionById(tasks, F.col(_SEG)), tasks
 
 
 def _local_window(group: str, order: list[Column]) -> Window:
     return Window.partitionBy(_SEG, group).orderBy(*order)
 
 
-def _attach_previous_segment(local: DataFrame, summary: DataFrame, fields: list[str]) -> DataFrame:
+def _attach_previous_segment(local: DataFrame, summary: DataFrame, fields: list[str], tasks: int) -> DataFrame:
     """Join to every row the named fields of the nearest earlier non-empty segment.
 
-    ``summary`` has one row per non-empty segment, so both the single-partition
-    window and the broadcast handle at most ``segments`` rows.  ``_prev`` is
-    NULL for the first segment.
+    ``summary`` has one row per non-empty segment, which is all that the
+    single-partition window handles.  ``_prev`` is NULL for the first segment.
     """
     w = Window.orderBy(_SEG)
     prev = summary.select(_SEG, F.lag(F.struct(*[F.col(f) for f in fields])).over(w).alias(_PREV))
-    return local.join(F.broadcast(prev), _SEG, "left")
+    return local.join(prev.repartitionById(tasks, F.col(_SEG)), _SEG, "left")
 
 
 def _continues(group: str) -> Column:
@@ -125,19 +114,20 @@ def with_previous(
 ) -> DataFrame:
     """Add ``alias``: ``value`` of the previous row of the same group in ``order``.
 
-    The first row of each group gets ``default``.  A NULL value is passed on as
+    ``order`` holds columns without a direction: they ascend, NULLs first.  The
+    first row of each group gets ``default``.  A NULL value is passed on as
     NULL to the next row (only a missing previous row takes the default).
     ``segmented`` is the output of :func:`segment` for the same group and
     order, when the rows are already written that way.
     """
-    seg = _segmented(df, group, order, segments, segmented)
+    table = segment(df, group, order, segments) if segmented is None else segmented
+    seg, tasks = _placed(table)
     w = _local_window(group, order)
     local = seg.withColumn(_IDX, F.row_number().over(w)).withColumn("_local_prev", F.lag(F.col(value)).over(w))
-    last = local.groupBy(_SEG).agg(
-        F.max(F.struct(F.col(group).alias("g"), F.col(_IDX).alias("i"), F.col(value).alias("v"))).alias("_last")
-    )
+    keys = [c.alias(f"k{n}") for n, c in enumerate(order)]
+    last = table.groupBy(_SEG).agg(F.max(F.struct(F.col(group).alias("g"), *keys, F.col(value).alias("v"))).alias("_last"))
     summary = last.select(_SEG, F.col("_last.g").alias("g"), F.col("_last.v").alias("v"))
-    joined = _attach_previous_segment(local, summary, ["g", "v"])
+    joined = _attach_previous_segment(local, summary, ["g", "v"], tasks)
     value_type = df.schema[value].dataType
     result = joined.withColumn(
         alias,
@@ -163,7 +153,8 @@ def with_running(
     through the row before it when ``inclusive`` is false.  Sums count NULL as
     zero (an empty frame sums to 0); maxima skip NULL (an empty frame is NULL).
     """
-    seg = _segmented(df, group, order, segments)
+    table = segment(df, group, order, segments)
+    seg, tasks = _placed(table)
     names = list(measures)
     kinds = {n: measures[n][0] for n in names}
     for n, k in kinds.items():
@@ -179,7 +170,7 @@ def with_running(
     end = Window.currentRow if inclusive else -1
     w = _local_window(group, order).rowsBetween(Window.unboundedPreceding, end)
     local = seg.select("*", *[agg(n, expr[n]).over(w).alias(f"_loc_{n}") for n in names])
-    per_group = seg.groupBy(_SEG, group).agg(*[agg(n, expr[n]).alias(n) for n in names])
+    per_group = table.groupBy(_SEG, group).agg(*[agg(n, expr[n]).alias(n) for n in names])
     last = per_group.groupBy(_SEG).agg(
         F.max(F.struct(F.col(group).alias("g"), *[F.col(n) for n in names])).alias("_last")
     )
@@ -188,7 +179,7 @@ def with_running(
     # are consecutive and it is the last group of each of them but its final one.
     cum_w = Window.partitionBy("g").orderBy(_SEG).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = summary.select(_SEG, "g", *[agg(n, F.col(n)).over(cum_w).alias(n) for n in names])
-    joined = _attach_previous_segment(local, summary, ["g", *names])
+    joined = _attach_previous_segment(local, summary, ["g", *names], tasks)
     out = joined
     for n in names:
         earlier = F.when(_continues(group), F.col(f"{_PREV}.{n}"))
@@ -244,7 +235,8 @@ def with_running_peers(
     after it hold of that group.  The group's own later rows are added the
     same way for ``group_count``.
     """
-    seg = _segmented(df, group, order, segments)
+    table = segment(df, group, order, segments)
+    seg, tasks = _placed(table)
     names = list(measures)
     clean = {n: F.coalesce(measures[n], F.lit(0)) for n in names}
     one = F.lit(1)
@@ -261,7 +253,7 @@ def with_running_peers(
     key = F.struct(*[F.col(c) for c in peer_columns])
 
     # Totals of the same group in all earlier segments.
-    per_group = seg.groupBy(_SEG, group).agg(F.count(one).alias("_rows"), *[F.sum(clean[n]).alias(n) for n in names])
+    per_group = table.groupBy(_SEG, group).agg(F.count(one).alias("_rows"), *[F.sum(clean[n]).alias(n) for n in names])
     last = per_group.groupBy(_SEG).agg(
         F.max(F.struct(F.col(group).alias("g"), F.col("_rows"), *[F.col(n) for n in names])).alias("_last")
     )
@@ -269,7 +261,7 @@ def with_running_peers(
     summary = last.select(_SEG, F.col("_last.g").alias("g"), *[F.col(f"_last.{n}").alias(n) for n in totals])
     cum_w = Window.partitionBy("g").orderBy(_SEG).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = summary.select(_SEG, "g", *[F.sum(n).over(cum_w).alias(n) for n in totals])
-    joined = _attach_previous_segment(local, summary, ["g", *totals])
+    joined = _attach_previous_segment(local, summary, ["g", *totals], tasks)
 
     # What the following segments hold of the segment's last peer group and last group.
     first = local.groupBy(_SEG).agg(
@@ -298,7 +290,7 @@ def with_running_peers(
     nxt = suffix.select(
         _SEG, F.lead(F.struct("g", "k", "group_rows", *names)).over(Window.orderBy(_SEG)).alias("_next")
     )
-    joined = joined.join(F.broadcast(nxt), _SEG, "left")
+    joined = joined.join(nxt.repartitionById(tasks, F.col(_SEG)), _SEG, "left")
     same_group = F.col("_next").isNotNull() & F.col("_next.g").eqNullSafe(F.col(group))
     same_peers = same_group & F.col("_next.k").eqNullSafe(key)
 

@@ -2,8 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the Parquet tables
 ``order_rows``, ``order_messages``, ``order_files`` and ``product_files`` (one
-``<name>.parquet`` each) and returns the result as a DataFrame, without running
-it.  They are the reports a data team schedules; the operators they compose live
+``<name>.parquet`` each) and returns the result as a DataFrame.  Most only plan the
+work; ordered scans and the functions that write tables do so when called.  They are the reports a data team schedules; the operators they compose live
 in :mod:`orderlens.operators`.
 
 Unless stated otherwise, order analyses first remove rows that repeat another
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import order_instant
 from orderlens.operators import activity, catalogue, dedup, messages, prices, quality, sales, stats
-from orderlens.sources.json_lines import load_dataset_lines
+from orderlens.plans import maintenance
+from orderlens.session import scratch_path
+from orderlens.sources.json_lines import load_dataset_lines, write_table
 from orderlens.sources.tables import read_table
 
 
@@ -61,6 +63,18 @@ def quarantine_product_lines(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.product_line_rejections(read_table(spark, folder, "product_files"))
 
 
+def order_lines_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines written as two tables, typed orders and quarantined lines with reasons; returns both."""
+    checked = quality.checked_order_lines(read_table(spark, folder, "order_files"))
+    return maintenance.write_split(checked, scratch_path(spark, "order-lines"))
+
+
+def product_lines_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw catalogue lines written as two tables, typed records and quarantined lines with reasons; returns both."""
+    checked = catalogue.checked_product_lines(read_table(spark, folder, "product_files"))
+    return maintenance.write_split(checked, scratch_path(spark, "product-lines"))
+
+
 def order_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw order file: lines, blank lines, malformed lines and object lines."""
     return quality.order_file_summary(read_table(spark, folder, "order_files"))
@@ -109,6 +123,14 @@ def current_order_state(spark: SparkSession, folder: str) -> DataFrame:
     return quality.current_order_state(_clean_orders(spark, folder))
 
 
+def merged_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The order state after a batch of updates, written as the new state table."""
+    merged = quality.merge_order_state(read_table(spark, folder, "order_state"), read_table(spark, folder, "order_updates"))
+    target = scratch_path(spark, "order-state")
+    write_table(merged, target)
+    return spark.read.schema(merged.schema).parquet(target)
+
+
 # --- per-product sales -------------------------------------------------------
 
 

@@ -3,25 +3,26 @@
 Two entry points read raw JSON under a declared schema with the same lenient
 rules:
 
-* :func:`read_dataset` scans files (``spark.read.schema(...).json(path)``).
+* :func:`read_dataset` scans files, line by line.
 * :func:`parse_json_lines` parses a column of raw lines that already sits in a
-  table (landed lines, a message topic, a quarantine table).  It reproduces the
-  file reader: blank lines give no row, an array of objects gives one row per
-  object, an empty array gives none, and anything else that is not an object
-  (broken text, ``null``, numbers, mixed arrays) gives one all-NULL row.
+  table (landed lines, a message topic, a quarantine table).  Blank lines give
+  no row, an array of objects gives one row per object, an empty array gives
+  none, and anything else that is not an object (broken text, text after the
+  object, ``null``, numbers, mixed arrays) gives one all-NULL row.
 
 Both use Spark's JSON parser: field names match exactly, missing fields are
 NULL, numbers read into string fields keep their text, a quoted ``"NaN"`` reads
-as NaN in a double field, and mistyped values become NULL.
+as NaN in a double field, and mistyped or infinite values become NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from orderlens.datasets import dataset_schema
+from orderlens.functions.json import finite, one_value
 from orderlens.functions.orders import is_blank
 
 
@@ -41,10 +42,12 @@ def read_dataset(
     ``options={"mode": "FAILFAST"}`` to reject them instead.
     """
     schema = dataset_schema(name, declarations)
+    paths = [path] if isinstance(path, str) else list(path)
+    if source_format == "json" and not options:
+        return parse_json_lines(spark.read.text(paths), schema, "value")
     reader = spark.read.format(source_format).schema(schema)
     if options:
         reader = reader.options(**options)
-    paths = [path] if isinstance(path, str) else list(path)
     return reader.load(paths)
 
 
@@ -59,7 +62,7 @@ def parse_json_records(line: Column, schema: StructType) -> Column:
     one-element array holding an all-NULL record for text that is not an object
     or an array of objects.
     """
-    parsed = F.from_json(line, ArrayType(schema))
+    parsed = F.from_json(one_value(line), ArrayType(schema))
     return (
         F.when(line.isNull() | is_blank(line), F.lit(None).cast(ArrayType(schema)))
         .when(parsed.isNull(), F.array(_null_struct(schema)))
@@ -81,7 +84,9 @@ def parse_json_lines(
     keep = keep or []
     records = parse_json_records(F.col(line_col), schema)
     exploded = lines.select(*keep, F.explode(records).alias("_record"))
-    return exploded.select(*keep, *[F.col("_record")[f.name].alias(f.name) for f in schema.fields])
+    fields = {f.name: F.col("_record")[f.name] for f in schema.fields}
+    numbers = {f.name: finite(fields[f.name]) for f in schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    return exploded.select(*keep, *[value.alias(name) for name, value in (fields | numbers).items()])
 
 
 def load_dataset_lines(

@@ -8,7 +8,11 @@ with :func:`kafka_stream`, or a table of archived messages read as a file stream
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -63,25 +67,27 @@ def publish_to_kafka(
     return writer.start()
 
 
-def echo_to_console(
+def _printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        print("\n".join(batch.column(0).to_pylist()), flush=True)
+        yield batch.slice(0, 0)
+
+
+def echo_rows(
     stream: DataFrame,
     checkpoint_location: str | None = None,
-    truncate: bool = False,
-    rows_per_batch: int = 2**31 - 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Print each decoded row of a stream to standard output.
+    """Print each row of a stream as a line of JSON, in the logs of the executors that hold it.
 
-    Spark's console sink prints on the driver, one micro-batch at a time, so
-    its memory is bounded by the micro-batch size: cap it at the source
-    (``maxOffsetsPerTrigger`` for a topic, ``maxFilesPerTrigger`` for files).
+    No row passes through the driver.
     """
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", str(truncate).lower())
-        .option("numRows", str(rows_per_batch))
-    )
+
+    def echo(batch: DataFrame, epoch_id: int) -> None:
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        lines.mapInArrow(_printed, "line string").write.format("noop").mode("overwrite").save()
+
+    writer = stream.writeStream.outputMode("append").foreachBatch(echo)
     if checkpoint_location:
         writer = writer.option("checkpointLocation", checkpoint_location)
     if trigger:

@@ -7,9 +7,11 @@ import os
 
 from orderlens.datasets import ORDER_SCHEMA, PRODUCT_SCHEMA, UnknownDatasetError, dataset_schema
 from orderlens.operators import catalogue, messages, quality
+from orderlens.plans import queries
 from orderlens.sources.json_lines import parse_json_lines, read_dataset
 
 import pytest
+from pyspark.sql import functions as F
 
 # Made-up raw lines covering each rule: good, mistyped, missing, broken, null,
 # blank, arrays (good, empty, mixed), escapes and a trailing carriage return.
@@ -97,8 +99,8 @@ def test_order_line_rejections(spark):
     df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
     got = {r.line_no: r.reason for r in quality.order_line_rejections(df).collect()}
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "not_object", 5: "not_object", 6: "missing_field", 7: "wrong_type", 8: "wrong_type"}
-    valid, rejected = quality.split_order_lines(df)
-    assert valid.count() == 3 and rejected.count() == 8
+    checked = quality.checked_order_lines(df)
+    assert checked.where("reason is null").count() == 3 and checked.where("reason is not null").count() == 8
 
 
 def test_product_line_rejections(spark):
@@ -153,3 +155,54 @@ def test_decode_orders_strict(spark):
     got = sorted(r.offset for r in messages.decode_orders_strict(_messages(spark, values)).collect())
     assert got == [0, 1, 3]
     assert "product_id" not in messages.decode_orders_strict(_messages(spark, values)).columns
+
+
+# Made-up lines: text after the object, several objects, and a record that closes a bracket it never opened.
+MORE_THAN_ONE_VALUE = ['{"location":"A"} xyz', '{"location":"A"}}', '{"location":"A"}{"location":"B"}', '{"location":"A"}], [{"location":"B"}']
+
+
+def test_text_after_the_object_makes_a_record_broken(spark, scratch):
+    lines = spark.createDataFrame([("f", n, x) for n, x in enumerate(MORE_THAN_ONE_VALUE)], "file_name string, line_no long, line string")
+    nothing = [(None,) * len(ORDER_SCHEMA)] * len(MORE_THAN_ONE_VALUE)
+    assert [tuple(r) for r in parse_json_lines(lines, ORDER_SCHEMA).collect()] == nothing
+    assert [tuple(r) for r in read_dataset(spark, "orders", _write_lines(scratch, MORE_THAN_ONE_VALUE)).collect()] == nothing
+    topic = lines.select(F.lit(0).alias("partition"), F.col("line_no").alias("offset"), F.col("line").cast("binary").alias("value"))
+    assert [tuple(r) for r in messages.decode_orders(topic, keep=[]).collect()] == nothing
+    assert messages.decode_orders_strict(topic).count() == 0
+    assert {r.reason for r in quality.order_line_rejections(lines).collect()} == {"malformed"}
+    assert quality.order_file_summary(lines).first().malformed_lines == len(MORE_THAN_ONE_VALUE)
+
+
+def test_array_with_repeated_names_is_not_an_object(spark):
+    lines = spark.createDataFrame([("f", 1, '[{"a":1,"a":2}]')], "file_name string, line_no long, line string")
+    assert quality.order_line_rejections(lines).first().reason == "not_object"
+
+
+def test_infinite_quoted_prices_are_unknown(spark):
+    prices = ['"Infinity"', '"-INF"', '"NaN"', "2.5"]
+    lines = spark.createDataFrame([('{"price":%s}' % x,) for x in prices], "line string")
+    got = [r.price for r in parse_json_lines(lines, ORDER_SCHEMA).collect()]
+    assert got[:2] == [None, None] and math.isnan(got[2]) and got[3] == 2.5
+    decoded = messages.decode_orders(lines.select(F.col("line").cast("binary").alias("value")), keep=[])
+    assert [r.price for r in decoded.collect()][:2] == [None, None]
+
+
+def test_lines_are_split_into_typed_rows_and_quarantine(spark, data_dir):
+    for split, rejections, table in [
+        (queries.order_lines_split, queries.quarantine_order_lines, "order_files"),
+        (queries.product_lines_split, queries.quarantine_product_lines, "product_files"),
+    ]:
+        folder = f"{data_dir}/odd"
+        got = split(spark, folder)
+        lines = spark.read.parquet(f"{folder}/{table}.parquet")
+        rejected = got.where("reason is not null")
+        assert got.count() == lines.count()
+        assert rejected.select("file_name", "line_no", "reason").exceptAll(rejections(spark, folder)).count() == 0
+        assert rejected.count() == rejections(spark, folder).count()
+        assert rejected.select("file_name", "line_no", "line").exceptAll(lines.select("file_name", "line_no", "line")).count() == 0
+        valid = got.where("reason is null")
+        fields = got.columns[4:]
+        original = lines.join(valid.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi")
+        loaded = parse_json_lines(original, ORDER_SCHEMA if table == "order_files" else PRODUCT_SCHEMA)
+        assert valid.where("line is not null").count() == 0
+        assert valid.select(*fields).exceptAll(loaded.select(*fields)).count() == 0

@@ -47,7 +47,7 @@ def _brute(rows, inclusive: bool):
 def test_previous_value_matches_brute_force(spark, seed, segments):
     rows = _data(seed)
     df = spark.createDataFrame(rows, "g string, k int, i int, v double")
-    order = [F.col("k").asc_nulls_first(), F.col("i").asc()]
+    order = [F.col("k"), F.col("i")]
     got = {r.i: r.prev for r in with_previous(df, "g", order, "v", "prev", 0.0, segments).collect()}
     expected, _, _ = _brute(rows, True)
     assert got == expected
@@ -92,11 +92,11 @@ def test_segment_count_follows_data_size(spark, monkeypatch):
     monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 100 * sequence.TARGET_SEGMENT_BYTES)
     assert sequence.default_segments(df) == max(width, 100)
     monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 10**18)
-    assert sequence.default_segments(df) == sequence.MAX_SEGMENTS
+    assert sequence.default_segments(df) >= 10**18 // sequence.TARGET_SEGMENT_BYTES
 
 
 def test_hot_product_is_split_across_segments(spark):
-    from orderlens.operators.sequence import _SEG, _segmented
+    from orderlens.operators.sequence import _SEG, segment
 
     # One product holds about 80% of the rows and a third of all rows share one date.
     rows = []
@@ -109,7 +109,7 @@ def test_hot_product_is_split_across_segments(spark):
             rows.append((f"p{i % 50}", f"2025-01-{i % 28 + 1:02d}", i))
     df = spark.createDataFrame(rows, "product_id string, order_date string, i int")
     segments = 12
-    seg = _segmented(df, "product_id", [F.col("order_date").asc(), F.col("i").asc()], segments)
+    seg = segment(df, "product_id", [F.col("order_date").asc(), F.col("i").asc()], segments)
     sizes = {r[_SEG]: r["count"] for r in seg.groupBy(_SEG).count().collect()}
     hot = seg.where(F.col("product_id") == "hot").select(_SEG).distinct().count()
     assert hot >= segments // 2
@@ -118,7 +118,7 @@ def test_hot_product_is_split_across_segments(spark):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g string, k int, v double")
-    order = [F.col("k").asc_nulls_first()]
+    order = [F.col("k")]
     assert with_previous(df, "g", order, "v", "prev", 0.0, 4).count() == 0
     out = with_running(df, "g", order, {"s": ("sum", F.col("v"))}, segments=4)
     assert out.count() == 0 and "s" in out.columns
@@ -171,3 +171,16 @@ def test_running_peers_with_null_keys(spark):
         for pos, (k, i, v) in enumerate(ordered, start=1):
             s = sum(x[2] or 0.0 for x in items if newer_or_equal(x[0], k))
             assert got[i][0] == pytest.approx(s) and got[i][1] == pos and got[i][2] == len(items)
+
+
+def test_scan_moves_rows_to_their_segment_once(spark):
+    df = spark.createDataFrame(_data(3), "g string, k int, i int, v double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scanned = with_previous(df, "g", [F.col("k"), F.col("i")], "v", "prev", 0.0, 5)
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_window = plan.split("SortMergeJoin")[1].split("Window")[0]
+    assert "Exchange" not in by_window  # the join takes the rows where the window left them
+    assert "shufflepartitionidpassthrough" in plan
