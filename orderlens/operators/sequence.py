@@ -39,6 +39,10 @@ _PREV = "_prev"
 
 # Aim for segments of about this many bytes (Catalyst's estimate of the input).
 TARGET_SEGMENT_BYTES = 256 * 1024 * 1024
+# Catalyst's estimates beyond this (for joins, and for sources without statistics) say
+# nothing about the size; rows are then counted, so many for a segment.
+KNOWN_BYTES = 1 << 50
+TARGET_SEGMENT_ROWS = 2_000_000
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -46,10 +50,14 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def default_segments(df: DataFrame) -> int:
-    """Segment count: enough for about ``TARGET_SEGMENT_BYTES`` per segment, at least the shuffle width."""
+    """Segment count: enough for about ``TARGET_SEGMENT_BYTES`` per segment, at least the shuffle width.
+
+    Where the size can't be estimated, the rows are counted.
+    """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    by_size = -(-_estimated_bytes(df) // TARGET_SEGMENT_BYTES)
-    return max(width, by_size, 1)
+    size = _estimated_bytes(df)
+    wanted = -(-size // TARGET_SEGMENT_BYTES) if size <= KNOWN_BYTES else -(-df.count() // TARGET_SEGMENT_ROWS)
+    return max(width, wanted, 1)
 
 
 def segment(

@@ -92,7 +92,8 @@ def test_segment_count_follows_data_size(spark, monkeypatch):
     monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 100 * sequence.TARGET_SEGMENT_BYTES)
     assert sequence.default_segments(df) == max(width, 100)
     monkeypatch.setattr(sequence, "_estimated_bytes", lambda _df: 10**18)
-    assert sequence.default_segments(df) >= 10**18 // sequence.TARGET_SEGMENT_BYTES
+    monkeypatch.setattr(sequence, "TARGET_SEGMENT_ROWS", 1)
+    assert sequence.default_segments(df) == max(width, 10)  # no such estimate is believed; the rows are counted
 
 
 def test_hot_product_is_split_across_segments(spark):
