@@ -69,7 +69,8 @@ def publish_to_kafka(
 
 def _printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        print("\n".join(batch.column(0).to_pylist()), flush=True)
+        # One write, so that lines of tasks that share a log stay whole.
+        print("".join(f"{line}\n" for line in batch.column(0).to_pylist()), end="", flush=True)
         yield batch.slice(0, 0)
 
 
