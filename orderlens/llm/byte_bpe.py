@@ -1,7 +1,7 @@
 """Byte-level BPE encoding that works out each distinct word once.
 
-Texts are split into words (pre-tokens) as byte-level tokenizers do.  Documents
-are taken in blocks: a block's distinct words are exploded with their positions
+Texts are split into words where byte-level tokenizers also part them, so that
+each word holds whole pre-tokens.  Documents are taken in blocks: a block's distinct words are exploded with their positions
 in the block's word list and shuffled by word, so that all blocks' copies of a
 word meet and are encoded once; the token ids then go back to the blocks, where
 the documents are put together by position.
@@ -10,7 +10,10 @@ the documents are put together by position.
 from __future__ import annotations
 
 import base64
+import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What such tokenizers take for white space.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Letters, other visible characters and white space; no match of ``SPLIT`` crosses the border of two of these words.
+WORDS = re.compile(rf" ?[^\W\d_]++(?!\d)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 BLOCK_CHARS = 16_000_000
 DOCUMENTS_AT_ONCE = 256
 
@@ -30,28 +37,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, list[list[int]], dict[str, int] | None]]:
-    """Documents in portions: their block, ids, and words as positions in the block's word list.
+def numbered() -> dict[str, int]:
+    """A dictionary that numbers words in the order in which they are first looked up."""
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__
+    return known
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, dict[str, int] | None]]:
+    """Documents in portions: their block, ids, numbers of words, and all words as positions in the block's word list.
 
     The word list comes with the last portion of a block, else None.
     """
-    import regex
-
-    split, block = regex.compile(SPLIT).findall, TaskContext.get().partitionId() << 32
-    known: dict[str, int] = {}
+    block, known = TaskContext.get().partitionId() << 32, numbered()
     chars, held = 0, None
     for batch in batches:
         for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
             if held:
                 yield (*held, known if chars >= BLOCK_CHARS else None)
                 if chars >= BLOCK_CHARS:
-                    known, chars, block = {}, 0, block + 1
+                    known, chars, block = numbered(), 0, block + 1
             some = batch.slice(at, DOCUMENTS_AT_ONCE)
             texts = [text or "" for text in some.column(1).to_pylist()]
-            words = [split(text) for text in texts]
-            for word in set().union(*words) - known.keys():
-                known[word] = len(known)
-            held = block, some.column(0), [list(map(known.__getitem__, x)) for x in words]
+            words = [WORDS.findall(text) for text in texts]
+            positions = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), "<u4")
+            held = block, some.column(0), np.fromiter(map(len, words), "i4", len(words)), positions
             chars += sum(map(len, texts))
     if held:
         yield (*held, known)
@@ -69,7 +79,7 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
     texts = documents.select(id_column, text_column)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, known in blocks(batches):
+        for block, _, _, _, known in blocks(batches):
             if known:
                 words = list(known)
                 for at in range(0, len(words), 50_000):
@@ -81,7 +91,7 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
         last, last_ids = None, b""
         for batch in batches:
             coded = batch.column(2).dictionary_encode()
@@ -93,9 +103,7 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
 
     def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
-        for block, ids, documents_, _ in blocks(batches):
-            sizes = np.fromiter(map(len, documents_), "int32", len(documents_))
-            positions = np.fromiter((x for words in documents_ for x in words), "<u4", int(sizes.sum()))
+        for block, ids, sizes, positions, _ in blocks(batches):
             planes = np.ascontiguousarray(positions.view("u1").reshape(-1, 4).T)  # high bytes are mostly zero
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([sizes], pa.list_(pa.int32())),
