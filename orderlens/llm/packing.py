@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +32,16 @@ EPOCHS = 3
 GENERATIONS = 8
 POPULATION = 4
 INJECTED_SHARE = 0.08
-KNOWN_WORDS = 300_000
-DOCUMENTS_AT_ONCE = 256
+KNOWN_WORDS = 500_000
+DOCUMENTS_AT_ONCE = 3_000
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit bytes.
+    """Token ids of texts.
 
-    For tokenizers that drop white space and never join text across it: each
-    distinct word is encoded once and remembered, up to ``KNOWN_WORDS`` words.
+    For tokenizers that drop white space, lower-case letters and never join
+    letters and punctuation: each distinct word is encoded once and remembered,
+    up to about ``KNOWN_WORDS`` words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,18 +52,27 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has; null texts have none."""
+        spaced = pc.replace_substring(pc.ascii_lower(texts.fill_null("")), "\n", " ")
+        split = pc.split_pattern(pc.replace_substring_regex(spaced, r"([a-z])([.,:;!?])", r"\1 \2"), " ")
+        coded = split.flatten().dictionary_encode()
+        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = list(words - self.known.keys())
+        new = [x for x in words if x not in self.known]
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update(zip(some, (np.array(x.ids, "<u4").tobytes() for x in encoded)))
-        look_up = self.known.__getitem__
-        return [b"".join(map(look_up, of_text)) for of_text in split]
+        ids = [self.known[x] for x in words]
+        sizes = np.fromiter(map(len, ids), "i8", len(ids)) // 4
+        of_word = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(of_word)])
+        shift = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], of_word)
+        tokens = np.frombuffer(b"".join(ids), "<u4")[np.arange(len(shift)) + shift]
+        words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return tokens, np.diff(ends[words_before])
 
 
 @lru_cache(maxsize=1)
@@ -82,25 +93,23 @@ def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
     id_field = documents.schema[id_column]
-    size, end = 4 * capacity, np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary.value)
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 some = batch.slice(at, DOCUMENTS_AT_ONCE)
-                encoded = [ids + end for ids in encoder.encode(some.column(1).to_pylist())]
-                cuts = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), size)]
-                rows, starts = np.array(cuts, "int64").T
-                cut = [encoded[row][start : start + size] for row, start in cuts]
+                tokens, sizes = encoder.encode(some.column(1))
+                tokens = np.insert(tokens, np.cumsum(sizes), END_OF_DOCUMENT)
+                sizes = sizes + 1
+                cuts = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(cuts)), cuts)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+                lengths = np.minimum(sizes[row] - piece * capacity, capacity)
+                borders = np.concatenate([[0], 4 * np.cumsum(lengths)]).astype("i4")
+                ids = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(borders), pa.py_buffer(tokens)])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        some.column(0).take(pa.array(rows)),
-                        pa.array((starts // size).astype("int32")),
-                        pa.array(starts // 4),
-                        pa.array([len(x) // 4 for x in cut], pa.int64()),
-                        pa.array(cut, pa.binary()),
-                    ],
+                    [some.column(0).take(pa.array(row)), pa.array(piece.astype("i4")), pa.array(piece * capacity), pa.array(lengths), ids],
                     names=["id", "piece", "start", "length", "ids"],
                 )
 
