@@ -110,8 +110,9 @@ class Classifier:
         found = [words(text) for text in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        for word in set().union(*found) - known.keys():
-            known[word] = float(self.weights[stems(word)].sum())
+        for word in set().union(*found):
+            if word not in known:
+                known[word] = float(self.weights[stems(word)].sum())
         odds = np.array([sum(map(known.__getitem__, x)) for x in found]) + self.bias
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
