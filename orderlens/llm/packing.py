@@ -12,6 +12,7 @@ epochs each island's best packing migrates to its neighbour, through a shuffle.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,7 +65,7 @@ class WordEncoder:
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(x.ids, "<u4").tobytes() for x in encoded)))
+            self.known.update(zip(some, (array("I", x.ids).tobytes() for x in encoded)))
         ids = [self.known[x] for x in words]
         sizes = np.fromiter(map(len, ids), "i8", len(ids)) // 4
         of_word = sizes[word]
