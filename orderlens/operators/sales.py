@@ -27,13 +27,16 @@ RECENT_AVERAGE = "avg_sales_amount_last_5_selling_days"
 SALES_COLUMNS = ["net_sales_amount", "net_sales_price", "gross_sales_amount", "gross_sales_price"]
 
 
-def sales_measures(price: str = "price", status: str = "status") -> list[Column]:
-    """Net and gross counts and price sums; sums skip NULL prices and are NULL when none is summed."""
+def sales_measures(price: str = "price", status: str = "status", not_net: float | None = None) -> list[Column]:
+    """Net and gross counts and price sums; sums skip NULL prices and are NULL when none is summed.
+
+    ``not_net`` is what each row that is not net adds to the net revenue: by default nothing.
+    """
     net = is_net(status)
     p = F.col(price).cast("double")
     return [
         F.count_if(net).alias("net_sales_amount"),
-        F.sum(F.when(net, p)).alias("net_sales_price"),
+        F.sum(F.when(net, p).otherwise(F.lit(not_net).cast("double"))).alias("net_sales_price"),
         F.count(F.lit(1)).alias("gross_sales_amount"),
         F.sum(p).alias("gross_sales_price"),
     ]
@@ -45,6 +48,28 @@ def sales_totals(orders: DataFrame, keys: list[str | Column] | None = None, extr
     return orders.groupBy(*keys).agg(*sales_measures(), *(extra or []))
 
 
+def product_totals(orders: DataFrame) -> DataFrame:
+    """The stored totals per product: as :func:`sales_totals`, with net revenue 0.0 for a product without net rows."""
+    return orders.groupBy("product_id").agg(*sales_measures(not_net=0.0))
+
+
+def touched_products(state: DataFrame, merged: DataFrame) -> DataFrame:
+    """Distinct products, before and after, of the orders that are new or changed from ``state`` to ``merged``."""
+    row = F.struct(*ORDER_COLUMNS)
+    old = state.where("order_id is not null").select("order_id", row.alias("_old"))
+    changed = merged.select("order_id", row.alias("_new")).join(old, "order_id", "left").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    products = F.when(F.col("_old").isNull(), F.array("_new.product_id")).otherwise(F.array("_new.product_id", "_old.product_id"))
+    return changed.select(F.explode(products).alias("product_id")).distinct()
+
+
+def refreshed_totals(touched: DataFrame, merged: DataFrame) -> DataFrame:
+    """Totals over ``merged`` of the ``touched`` products only; one left without orders has counts 0 and NULL sums."""
+    known = touched.select(F.col("product_id").alias("_touched"))
+    joined = known.join(product_totals(merged), F.col("_touched").eqNullSafe(F.col("product_id")), "left")
+    counts = {c: F.coalesce(c, F.lit(0).cast("long")) for c in SALES_COLUMNS if c.endswith("amount")}
+    return joined.select(F.col("_touched").alias("product_id"), *[counts.get(c, F.col(c)).alias(c) for c in SALES_COLUMNS])
+
+
 def _recency_key(order_key: Column | None) -> Column:
     return F.col("order_date") if order_key is None else order_key
 

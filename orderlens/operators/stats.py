@@ -81,6 +81,23 @@ def customer_order_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first orders and later month: how many of the customers who began then ordered again.
+
+    Only placed orders with a known customer and a real order date count.  A
+    customer is first reduced to the set of their months, so one with very many
+    orders is combined on the map side.
+    """
+    placed = orders.where(F.col("customer_id").isNotNull() & is_net("status") & order_instant("order_date").isNotNull())
+    months = placed.groupBy("customer_id").agg(F.collect_set(F.substring("order_date", 1, 7)).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month")).groupBy(
+        "cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    began = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers")))
+    return active.select(
+        "cohort_month", "order_month", began.over(Window.partitionBy("cohort_month")).alias("cohort_customers"), "active_customers",
+    ).withColumn("retention_rate", F.col("active_customers") / F.col("cohort_customers"))
+
+
 def product_price_range(orders: DataFrame) -> DataFrame:
     """Lowest, highest and mean price per product, with the number of priced rows (NaN is greatest)."""
     return orders.groupBy("product_id").agg(

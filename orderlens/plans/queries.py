@@ -108,6 +108,11 @@ def invalid_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_order_rows(_clean_orders(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first orders: how many of those customers order in each later month."""
+    return stats.customer_retention(_orders(spark, folder))
+
+
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Raw status spellings with row counts and whether each is net (repeats kept)."""
     return quality.status_variants(_orders(spark, folder))
@@ -136,7 +141,18 @@ def merged_order_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Net and gross order counts and revenue per product."""
-    return sales.sales_totals(_clean_orders(spark, folder))
+    return sales.product_totals(_clean_orders(spark, folder))
+
+
+def refreshed_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """New totals of the products that a batch of updates touches, after replacing them in the stored totals."""
+    state, merged = read_table(spark, folder, "order_state"), merged_order_state(spark, folder)
+    refreshed = sales.refreshed_totals(sales.touched_products(state, merged), merged)
+    target = scratch_path(spark, "refreshed-totals")
+    write_table(refreshed, target)
+    refreshed = spark.read.schema(refreshed.schema).parquet(target)
+    maintenance.replace_product_totals(sales.product_totals(state), refreshed, scratch_path(spark, "product-totals"))
+    return refreshed
 
 
 def recent_average_price(spark: SparkSession, folder: str) -> DataFrame:
