@@ -23,16 +23,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    found = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates, one document: the first by id, those without an id last.
+
+    Ids may be null or repeated, so each row gets a number in this order, in the
+    new column ``row``, by which the stages tell rows apart.
+    """
+    ordered = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_at").drop("_at")
+    numbered = staged(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(numbered, "row").where("row = component_id").select("row")
+    return numbered.join(found, "row", "left_semi").select(*docs.columns, "row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without the passages that stand earlier in the corpus; a character that loses a byte goes."""
-    kept = repeats.without_repeats(docs).select("doc_id", F.try_validate_utf8("kept").alias("_kept"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_valid"))
+    """Texts without the passages that stand in an earlier ``row``; a character that loses a byte goes."""
+    kept = repeats.without_repeats(docs, "row").select("row", F.try_validate_utf8("kept").alias("_kept"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_valid"))
     text = F.coalesce("_kept", F.replace("_valid", F.lit("�"), F.lit("")))
-    return _with_text(docs.join(kept, "doc_id"), text, docs)
+    return _with_text(docs.join(kept, "row"), text, docs)
 
 
 def mark_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
