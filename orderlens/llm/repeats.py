@@ -6,7 +6,9 @@ The strings that share an anchor form one stretch of text.  Stretches whose
 anchor occurs once hold nothing that repeats.  Of the others, equal copies are
 folded, and shards of them, each with all the stretches of its anchors, get a
 suffix array by induced sorting.  Neighbours in it with a common prefix of
-``LEAST`` bytes are copies, of which the earliest stays.
+``LEAST`` bytes are copies, of which the earliest stays.  Where more than
+``HOT`` different stretches share an anchor, as around a common sentence, no task
+takes them all: their strings are counted one by one, by hash.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ LEAST = 100
 ANCHOR = 32
 SHARD_BYTES = 3_000_000
 BYTES_AT_ONCE = 400_000
+#: Most stretches of one anchor for a suffix array; one document of so many shows which anchors have more.
+HOT = 10_000
+SAMPLED = 32
 #: End of the text and end of a stretch; the bytes of the text follow.
 END, BORDER, FIRST_BYTE = 0, 1, 2
 #: Masks of the first places of four, by their number.
@@ -71,6 +76,29 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     return anchor.view("i8"), content.view("i8"), starts, lengths
 
 
+def later_copies(content: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which stretches have an equal one at an earlier place (id, start) among these."""
+    later = np.zeros(len(content), bool)
+    order = np.argsort(content)
+    same = content[order[1:]] == content[order[:-1]]
+    some = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+    some = some[np.lexsort((starts[some], ids[some], content[some]))]
+    runs = np.nonzero(np.concatenate([[True], content[some[1:]] != content[some[:-1]]]))[0] if len(some) else some
+    first = np.repeat(some[runs], np.diff([*runs, len(some)]))
+    later[some] = (ids[some] != ids[first]) | (starts[some] != starts[first])
+    return later
+
+
+def string_hashes(stretch: bytes) -> np.ndarray:
+    """A hash of each string of ``LEAST`` bytes in a stretch."""
+    pieces = rolling_hashes(np.frombuffer(stretch, "u1"), ANCHOR)
+    count = len(stretch) - LEAST + 1
+    hashes = np.zeros(count, "u8")
+    for at in (0, 32, 64, LEAST - ANCHOR):
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + pieces[at : at + count]
+    return hashes.view("i8")
+
+
 def common_prefixes(words: np.ndarray, a: np.ndarray, b: np.ndarray, least: np.ndarray | int) -> np.ndarray:
     """Whether the texts from positions ``a`` and ``b`` agree in their first ``least`` places.
 
@@ -204,19 +232,35 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 held.append((np.full(len(found[0]), row), *found))
                 size += len(text or "")
                 if size >= 20 * BYTES_AT_ONCE or row == batch.num_rows - 1:
-                    rows, *columns = map(np.concatenate, zip(*held))
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), *map(pa.array, columns)], names=["id", "anchor", "content", "start", "length"])
+                    rows, anchor, content, start, length = map(np.concatenate, zip(*held))
+                    of_row = ids.take(pa.array(rows))
+                    copy = later_copies(content, of_row.to_numpy(), start)
+                    part = np.where(copy, content + start + of_row.to_numpy(), np.where(np.isin(anchor, common), content, 0))
+                    yield pa.RecordBatch.from_arrays([of_row, *map(pa.array, (anchor, content, start, length, copy, part))],
+                                                     names=["id", "anchor", "content", "start", "length", "copy", "part"])
                     held, size = [], 0
 
-    of_anchor = Window.partitionBy("anchor").orderBy("content", "id", "start")
-    of_content = Window.partitionBy("anchor", "content").orderBy("id", "start")
+    # Known copies, and the stretches of common anchors, are spread over tasks by ``part``.
+    schema = "id long, anchor long, content long, start long, length long, copy boolean, part long"
+    common = np.zeros(0, "i8")
+    sample = documents.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).mapInArrow(find, schema)
+    common = sample.where("not copy").groupBy("anchor").count().where(F.col("count") > HOT / SAMPLED).toArrow()["anchor"].to_numpy()
+    of_content = Window.partitionBy("anchor", "part", "content").orderBy("id", "start")
+    of_anchor = Window.partitionBy("anchor", "part")
     shared = staged(
-        documents.mapInArrow(find, "id long, anchor long, content long, start long, length long")
-        .select("*", F.lag("anchor").over(of_anchor).isNotNull().alias("after"), F.lead("anchor").over(of_anchor).isNotNull().alias("ahead"),
-                F.rank().over(of_content).alias("rank"), F.row_number().over(of_content).alias("number"))
-        .where("after or ahead").drop("after", "ahead"), "shared-stretches")
-    copies = shared.where("rank > 1").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
-    wanted = shared.where("number = 1").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("wanted"))
+        documents.mapInArrow(find, schema)
+        .select("*", F.rank().over(of_content).alias("rank"), F.row_number().over(of_content).alias("number"))
+        .select("*", (F.min("content").over(of_anchor) != F.max("content").over(of_anchor)).alias("several"))
+        .select("id", "anchor", "start", "length", (F.col("copy") | (F.col("rank") > 1)).alias("copy"),
+                ((F.col("number") == 1) & (F.col("several") | (F.col("part") != 0))).alias("first"))
+        .where("copy or first"), "shared-stretches")
+    copies = shared.where("copy").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
+    firsts = shared.where("not copy")
+    hot = staged(firsts.groupBy("anchor").count().where(F.col("count") > HOT).select("anchor"), "hot-anchors")
+
+    def listed(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("wanted"))
+        return documents.dropna(subset=["text"]).join(wanted, "id").mapInArrow(cut, "anchor long, id long, start long, bytes binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,12 +289,30 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [shard["id"].combine_chunks().take(pa.array(row)), pa.array(start), pa.array(start + lengths + LEAST - 1)], names=["id", "start", "end"])
 
-    found = (
-        documents.dropna(subset=["text"]).join(wanted, "id").mapInArrow(cut, "anchor long, id long, start long, bytes binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(compare, "id long, start long, end long")
-    )
-    return found.union(copies)
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                hashes = [string_hashes(x) for x in some.column(3).to_pylist()]
+                row = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])
+                start = np.concatenate([np.arange(len(x)) for x in hashes]) + some.column(2).to_numpy()[row]
+                anchor, doc, stretch = (some.column(n).take(pa.array(row)) for n in range(3))
+                yield pa.RecordBatch.from_arrays([anchor, pa.array(np.concatenate(hashes)), doc, stretch, pa.array(start)],
+                                                 names=["anchor", "string", "id", "stretch", "start"])
+
+    found = copies
+    if not hot.isEmpty():
+        each = staged(listed(firsts.join(F.broadcast(hot), "anchor", "left_semi"))
+                      .mapInArrow(strings, "anchor long, string long, id long, stretch long, start long"), "strings-of-hot-anchors")
+        place = F.struct("id", "start")
+        earliest = each.groupBy("anchor", "string").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+        # The strings of a stretch overlap, so those that repeat cover one span.
+        found = found.union(
+            each.join(earliest, ["anchor", "string"]).where(place != F.col("earliest"))
+            .groupBy("id", "stretch").agg(F.min("start").alias("start"), (F.max("start") + LEAST).alias("end")).drop("stretch"))
+        firsts = firsts.join(F.broadcast(hot), "anchor", "left_anti")
+    return found.union(
+        listed(firsts).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, end long"))
 
 
 def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
