@@ -4,6 +4,8 @@ Named patterns find assignments of credentials, access key ids and long
 hexadecimal strings.  Beside them, a window slides over every candidate string
 (a long run of key characters), once for each character class it is made of, and
 marks where the Shannon entropy of the window is that of random characters.
+Keys in the URL-safe alphabet, with - and _, are marked as a whole if they also
+change between small letters, capitals and digits as names and titles don't.
 Strings on an allow list are left alone by the entropy search.
 """
 
@@ -31,11 +33,16 @@ CLASSES = {
     "random_hex": (re.compile(rf"(?=[a-fA-F]*[0-9])[0-9a-fA-F]{{{WINDOW},}}"), 3.0),
     "random_base64": (re.compile(rf"[A-Za-z0-9+/]{{{WINDOW},}}"), 3.9),
 }
+#: Keys with - or _: their alphabet, least bits, and the changes of character class within a window's length that tell them from names.
+URL_SAFE = re.compile(rf"[A-Za-z0-9_-]{{{WINDOW},}}")
+URL_SAFE_BITS = 3.6
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
+LEAST_CHANGES = 4
 #: Candidates that hold one of these are examples, digests with a name, or encoded files rather than credentials.
 ALLOWED = re.compile(
     r"example|placeholder|changeme|sample|dummy|xxxx|0123456789|abcdefghij|sha(?:1|256|512)-|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-",
     re.IGNORECASE)
-KINDS = (*PATTERN_KINDS, *CLASSES)
+KINDS = (*PATTERN_KINDS, "random_url_safe", *CLASSES)
 
 #: n * log2(n), by which a window's entropy follows from the counts of its characters.
 _WEIGHTS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
@@ -64,6 +71,15 @@ def random_spans(text: str, least_bits: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def is_url_safe_key(string: str) -> bool:
+    """Whether a run of the URL-safe alphabet holds - or _ and looks random."""
+    if "-" not in string and "_" not in string:
+        return False
+    changes = [m.start() for m in CHANGE.finditer(string)]
+    close = any(b - a < WINDOW for a, b in zip(changes, changes[LEAST_CHANGES - 1 :]))
+    return close and any(True for _ in random_spans(string, URL_SAFE_BITS))
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, by start and then by kind in the order of ``KINDS``."""
     spans = [(*m.span(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
@@ -74,6 +90,11 @@ def find(text: str) -> list[tuple[int, int, str]]:
         string = candidate[0]
         if ALLOWED.search(string) or string.isalpha():
             continue
+        for run in URL_SAFE.finditer(string):
+            start, end = (x + candidate.start() for x in run.span())
+            if is_url_safe_key(run[0]) and not any(a <= start and end <= b for a, b, _ in named):
+                named.append((start, end, "random_url_safe"))
+                spans.append(named[-1])
         for kind, (of_class, least_bits) in CLASSES.items():
             for run in of_class.finditer(string):
                 for start, end in random_spans(run[0], least_bits):
