@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is joined with the word pairs of
 the notices below.  A match votes for its diagonal: the document position at
 which the notice would start.  Diagonals that lie next to each other, as edits
 leave them, are merged, and a place counts when enough of the notice's pairs
-were found there.  Votes compare the words themselves, not only their hashes.
+were found there.  In a short notice one word may differ, if the licence's name and
+the word "under" are there.  Votes compare the words themselves, not only their hashes.
 """
 
 from __future__ import annotations
@@ -31,7 +32,23 @@ NOTICES = [
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
     ("licensed under a creative commons attribution license", "cc-by"),
 ]
+#: Short notices: their words, label, and the word with which the licence's name starts.
+SHORT_NOTICES = [
+    (f"licensed under the {terms}{name}", label, first)
+    for terms in ("", "terms of the ")
+    for name, label, first in [
+        ("mit license", "mit", "mit"),
+        ("apache license version 2 0", "apache-2.0", "apache"),
+        ("apache license 2 0", "apache-2.0", "apache"),
+        ("apache 2 0 license", "apache-2.0", "apache"),
+        ("bsd license", "bsd", "bsd"),
+        ("mozilla public license", "mpl", "mozilla"),
+        ("creative commons attribution license", "cc-by", "commons"),
+    ]
+]
 LEAST_FOUND = 0.8
+#: Word pairs that a word which differs takes from a short notice.
+MOST_MISSING = 2
 NEAR_DIAGONALS = 3
 
 
@@ -47,13 +64,20 @@ def word_pairs(found: Column) -> Column:
 
 def notice_pairs(documents: DataFrame) -> DataFrame:
     """The word pairs of all phrases and notices with their positions: a fixed table."""
-    rows = [(n, text, label, exact) for n, (text, label, exact) in enumerate(
-        [*((*x, True) for x in PHRASES), *((*x, False) for x in NOTICES)])]
-    notices = documents.sparkSession.createDataFrame(rows, "notice int, text string, label string, exact boolean")
+    def places(text: str, first: str, second: str = "") -> int:
+        """The pairs that start with ``first`` or end with ``second``, as bits."""
+        found = text.split()
+        return sum(1 << n for n, pair in enumerate(zip(found, found[1:])) if pair[0] == first or pair[1] == second)
+
+    rows = [(n, text, label, exact, name, under) for n, (text, label, exact, name, under) in enumerate(
+        [*((*x, True, 0, 0) for x in PHRASES), *((*x, False, 0, 0) for x in NOTICES),
+         *((text, label, False, places(text, first), places(text, "under", "under")) for text, label, first in SHORT_NOTICES)])]
+    notices = documents.sparkSession.createDataFrame(
+        rows, "notice int, text string, label string, exact boolean, name long, under long")
     pairs = notices.withColumn("words", words(F.col("text"))).select(
-        "notice", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(word_pairs(F.col("words"))).alias("at", "pair"))
+        "notice", "label", "exact", "name", "under", (F.size("words") - 1).alias("pairs"), F.posexplode(word_pairs(F.col("words"))).alias("at", "pair"))
     return pairs.where("pair.second is not null").select(
-        "notice", "label", "exact", "pairs", "at", F.col("pair.first").alias("a"), F.col("pair.second").alias("b"),
+        "notice", "label", "exact", "name", "under", "pairs", "at", F.col("pair.first").alias("a"), F.col("pair.second").alias("b"),
         F.xxhash64("pair.first", "pair.second").alias("hash"))
 
 
@@ -81,19 +105,21 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     votes = (
         pairs.join(notices, same, "left")
         .where("notice is not null or position is null or position = 0")  # the first word keeps documents without votes
-        .groupBy("row", "id", "n_words", "notice", "label", "exact", "pairs", (F.col("position") - F.col("at")).cast("long").alias("diagonal"))
+        .groupBy("row", "id", "n_words", "notice", "label", "exact", "name", "under", "pairs", (F.col("position") - F.col("at")).cast("long").alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"))
     )
     whole = F.bit_count("found") == F.col("pairs")
     places = (
         votes.withColumn("apart", (F.col("diagonal") - F.lag("diagonal").over(row) > NEAR_DIAGONALS).cast("int"))
         .withColumn("place", F.sum("apart").over(row))
-        .groupBy("row", "id", "n_words", "notice", "label", "exact", "pairs", "place")
-        .agg((F.bit_count(F.bit_or("found")) / F.col("pairs")).alias("share"), F.count_if(whole).alias("wholes"),
+        .groupBy("row", "id", "n_words", "notice", "label", "exact", "name", "under", "pairs", "place")
+        .agg(F.bit_or("found").alias("found"), (F.bit_count(F.bit_or("found")) / F.col("pairs")).alias("share"), F.count_if(whole).alias("wholes"),
              F.min(F.when(whole, F.col("diagonal"))).alias("first"), F.max(F.when(whole, F.col("diagonal"))).alias("last"))
     )
     base = F.col("exact") & (F.col("wholes") > 0)
-    verified = base | (~F.col("exact") & (F.col("share") >= LEAST_FOUND))
+    named = (F.col("found").bitwiseAND(F.col("name")) != 0) & (F.col("found").bitwiseAND(F.col("under")) != 0)
+    nearly = named & (F.col("pairs") - F.bit_count("found") <= MOST_MISSING)
+    verified = base | (~F.col("exact") & ((F.col("share") >= LEAST_FOUND) | nearly))
 
     def labels(where: Column) -> Column:
         return F.array_sort(F.collect_set(F.when(where, F.col("label"))))
