@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, license_scan, packing, repeats, secrets, simhash, toxicity, vector_search
+from orderlens.llm import byte_bpe, license_scan, line_dedup, packing, repeats, secrets, simhash, toxicity, vector_search, whitening
 from orderlens.sources.tables import read_table
 
 
@@ -82,3 +82,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.learn(documents, read_table(spark, folder, "labels"))
     return toxicity.with_score(documents, classifier).select(
         "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its lines stand in an earlier document, and a digest of the text without them."""
+    found = line_dedup.without_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding and principal component: the whitened value, with the component's share of the variance."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.learn(vectors)
+    return whitening.with_whitened(vectors, fitted).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(fitted.explained.tolist()), "at").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
