@@ -88,11 +88,10 @@ class WordIndex:
         return np.searchsorted(self.before, codes * self.size + ranges)
 
     def near(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of places in ``words`` and in the index, of words one error apart that share the first one's last half.
-
-        All letters of ``words`` must be in the index.
-        """
-        codes = np.searchsorted(self.letters, np.frombuffer("".join(words).encode("utf-32-le"), "<u4"))
+        """Pairs of places in ``words`` and in the index, of words one error apart that share the first one's last half."""
+        text = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        codes = np.searchsorted(self.letters, text)
+        codes[~np.isin(text, self.letters)] = len(self.letters)  # stands before no suffix
         sizes = np.array([len(x) for x in words], "i8")
         starts = np.cumsum(sizes) - sizes
         asked, left = np.arange(len(words)), sizes.copy()
@@ -144,10 +143,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         words = sorted(counts)
         index = WordIndex(words)
-        known = set(map(chr, index.letters.tolist()))
         step = -1 if backwards else 1
         for start in range(0, len(asked), BLOCK_WORDS):
-            block = [x for x in asked[start : start + BLOCK_WORDS] if known.issuperset(x)]
+            block = asked[start : start + BLOCK_WORDS]
             of, near = index.near(block)
             found = [words[x] for x in near.tolist()]
             yield pa.RecordBatch.from_pydict({
