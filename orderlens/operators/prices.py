@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import order_instant
-from orderlens.operators.sequence import segment, with_previous
+from orderlens.operators.sequence import segment, with_previous, with_running
 
 # Labels of a price change: (rise, fall).  The rise label is spelled 'rice'.
 CHANGE_LABELS = ("rice", "fall")
@@ -93,3 +93,26 @@ def price_change_counts(orders: DataFrame, order_key: Column | None = None, segm
     return changed.groupBy("product_id").agg(
         F.count_if(rise).alias("rises"), F.count_if(~rise).alias("falls")
     )
+
+
+def checked_order_prices(decoded: DataFrame, history: DataFrame, segments: int | None = None) -> DataFrame:
+    """Each decoded message's price beside the price in force for its product at the message's ``timestamp``.
+
+    The price in force is that of the product's latest order in ``history`` at
+    or before that time, by instant; of several at one instant that with the
+    greatest order id, then the greatest price, counts.  Messages and history
+    are put in one order, and a running maximum over the history hands each
+    message its latest order.  This scan splits a product with very many orders over tasks, which a
+    join on the product could not.
+    """
+    instant = order_instant("order_date")
+    priced = history.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & instant.isNotNull())
+    known = priced.select("product_id", instant.alias("at"), F.struct(instant.alias("since"), "order_id", F.col("price").alias("price")).alias("known"))
+    asked = decoded.where("product_id is not null").select("product_id", F.col("timestamp").alias("at"), "partition", "offset", "price")
+    events = known.unionByName(asked, allowMissingColumns=True)
+    # At one instant the history, without a partition, comes first.
+    scanned = with_running(events, "product_id", [F.col(c).asc_nulls_first() for c in ("at", "partition", "offset")],
+                           {"in_force": ("max", F.col("known"))}, segments=segments)
+    return scanned.where("partition is not null").select(
+        "partition", "offset", "product_id", "price", F.col("in_force.price").alias("known_price"), F.col("in_force.since").alias("known_since"),
+        (F.col("price") - F.col("in_force.price")).alias("price_difference"))

@@ -60,6 +60,17 @@ def default_segments(df: DataFrame) -> int:
     return max(width, wanted, 1)
 
 
+def _tagged(df: DataFrame, group: str, order: list[Column], segments: int) -> DataFrame:
+    """The rows, range-partitioned on ``(group, order...)``, with the segment of each."""
+    ranged = df.repartitionByRange(segments, F.col(group).asc_nulls_first(), *order)
+    return ranged.withColumn(_SEG, F.spark_partition_id())
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def segment(
     df: DataFrame,
     group: str,
@@ -74,13 +85,8 @@ def segment(
     over one written copy; ``path`` chooses where it is written (a new folder
     under the checkpoint folder by default).
     """
-    n = segments or default_segments(df)
-    tagged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
-        _SEG, F.spark_partition_id()
-    )
-    target = path or scratch_path(df.sparkSession, "segments")
-    tagged.write.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    tagged = _tagged(df, group, order, segments or default_segments(df))
+    return _written(tagged, path or scratch_path(df.sparkSession, "segments"))
 
 
 def _placed(table: DataFrame) -> tuple[DataFrame, int]:
@@ -234,80 +240,60 @@ def with_running_peers(
     zero).  ``position`` adds the 1-based row position in ``order`` and
     ``group_count`` the group's row count.
 
-    Within a segment a RANGE-frame window gives the peer-inclusive sums.  Rows
-    of the group in earlier segments all come before, so their totals are
-    added from the previous-segment table.  A peer group can continue into the
-    following segments, where it is the first peer group; those segments'
-    totals for it are added from a second table with one row per segment,
-    holding the next segment's first peer group and what it and the segments
-    after it hold of that group.  The group's own later rows are added the
-    same way for ``group_count``.
+    Within a segment a RANGE-frame window gives the peer-inclusive sums; they are
+    written with the rows, so every window runs once.  Plain aggregates of the
+    written rows describe each segment's first and last group, which gives a
+    table with one row per segment: what earlier segments hold of the segment's
+    first group, and what the following ones hold of its last group and last
+    peer group.  Adding these completes the sums.
     """
-    table = segment(df, group, order, segments)
-    seg, tasks = _placed(table)
+    spark = df.sparkSession
     names = list(measures)
     clean = {n: F.coalesce(measures[n], F.lit(0)) for n in names}
     one = F.lit(1)
     by_group = Window.partitionBy(_SEG, group)
     ranged = by_group.orderBy(*peer_order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peers = Window.partitionBy(_SEG, group, *peer_columns)
-    local = seg.select(
+    tasks = segments or default_segments(df)
+    scanned = _tagged(df, group, order, tasks).repartitionById(tasks, F.col(_SEG)).select(
         "*",
         F.row_number().over(by_group.orderBy(*order)).alias(_IDX),
         *[F.sum(clean[n]).over(ranged).alias(f"_loc_{n}") for n in names],
         *[F.sum(clean[n]).over(peers).alias(f"_peer_{n}") for n in names],
         F.count(one).over(by_group).alias("_loc_group_rows"),
     )
+    local = _written(scanned, scratch_path(spark, "running-sums"))
     key = F.struct(*[F.col(c) for c in peer_columns])
 
-    # Totals of the same group in all earlier segments.
-    per_group = table.groupBy(_SEG, group).agg(F.count(one).alias("_rows"), *[F.sum(clean[n]).alias(n) for n in names])
-    last = per_group.groupBy(_SEG).agg(
-        F.max(F.struct(F.col(group).alias("g"), F.col("_rows"), *[F.col(n) for n in names])).alias("_last")
+    own = [F.col(group).alias("g"), F.col(_IDX).alias("i"), F.col("_loc_group_rows").alias("group_rows")]
+    ends = local.groupBy(_SEG).agg(
+        F.max(F.struct(*own, *[F.col(f"_loc_{n}").alias(n) for n in names])).alias("last"),
+        F.min(F.struct(*own, key.alias("k"), *[F.col(f"_peer_{n}").alias(n) for n in names])).alias("first"),
     )
-    totals = ["_rows", *names]
-    summary = last.select(_SEG, F.col("_last.g").alias("g"), *[F.col(f"_last.{n}").alias(n) for n in totals])
-    cum_w = Window.partitionBy("g").orderBy(_SEG).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.select(_SEG, "g", *[F.sum(n).over(cum_w).alias(n) for n in totals])
-    joined = _attach_previous_segment(local, summary, ["g", *totals], tasks)
-
-    # What the following segments hold of the segment's last peer group and last group.
-    first = local.groupBy(_SEG).agg(
-        F.min(
-            F.struct(
-                F.col(group).alias("g"),
-                F.col(_IDX).alias("i"),
-                key.alias("k"),
-                F.col("_loc_group_rows").alias("group_rows"),
-                *[F.col(f"_peer_{n}").alias(n) for n in names],
-            )
-        ).alias("_first")
-    )
-    first = first.select(_SEG, "_first.*")
-    later_peers = Window.partitionBy("g", "k").orderBy(F.col(_SEG).desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    later_group = Window.partitionBy("g").orderBy(F.col(_SEG).desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    suffix = first.select(
-        _SEG, "g", "k",
-        F.sum("group_rows").over(later_group).alias("group_rows"),
-        *[F.sum(n).over(later_peers).alias(n) for n in names],
+    in_order = Window.orderBy(_SEG)
+    running = Window.unboundedPreceding, Window.currentRow
+    so_far = Window.partitionBy("last.g").orderBy(_SEG).rowsBetween(*running)
+    later_group = Window.partitionBy("first.g").orderBy(F.desc(_SEG)).rowsBetween(*running)
+    later_peers = Window.partitionBy("first.g", "first.k").orderBy(F.desc(_SEG)).rowsBetween(*running)
+    totals = ends.select(
+        _SEG,
+        F.struct(F.col("last.g"), F.sum("last.group_rows").over(so_far).alias("group_rows"),
+                 *[F.sum(f"last.{n}").over(so_far).alias(n) for n in names]).alias("last"),
+        F.struct(F.col("first.g"), F.col("first.k"), F.sum("first.group_rows").over(later_group).alias("group_rows"),
+                 *[F.sum(f"first.{n}").over(later_peers).alias(n) for n in names]).alias("first"),
     )
-    nxt = suffix.select(
-        _SEG, F.lead(F.struct("g", "k", "group_rows", *names)).over(Window.orderBy(_SEG)).alias("_next")
-    )
-    joined = joined.join(nxt.repartitionById(tasks, F.col(_SEG)), _SEG, "left")
+    # Written, so that Spark knows how small the table is when it plans the join.
+    around = _written(totals.select(_SEG, F.lag("last").over(in_order).alias(_PREV), F.lead("first").over(in_order).alias("_next")),
+                      scratch_path(spark, "segment-totals"))
+
+    out = local.join(around, _SEG, "left")
     same_group = F.col("_next").isNotNull() & F.col("_next.g").eqNullSafe(F.col(group))
     same_peers = same_group & F.col("_next.k").eqNullSafe(key)
-
-    out = joined
     for n in names:
         earlier = F.when(_continues(group), F.col(f"{_PREV}.{n}")).otherwise(F.lit(0))
         later = F.when(same_peers, F.col(f"_next.{n}")).otherwise(F.lit(0))
         out = out.withColumn(n, F.col(f"_loc_{n}") + earlier + later)
-    earlier_rows = F.when(_continues(group), F.col(f"{_PREV}._rows")).otherwise(F.lit(0))
+    earlier_rows = F.when(_continues(group), F.col(f"{_PREV}.group_rows")).otherwise(F.lit(0))
     if position:
         out = out.withColumn(position, F.col(_IDX) + earlier_rows)
     if group_count:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import order_instant
-from orderlens.operators import activity, catalogue, dedup, messages, prices, quality, sales, stats
+from orderlens.operators import activity, catalogue, customers, dedup, locations, messages, prices, quality, sales, stats
 from orderlens.plans import maintenance
 from orderlens.session import scratch_path
 from orderlens.sources.json_lines import load_dataset_lines, write_table
@@ -113,6 +113,27 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return stats.customer_retention(_orders(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the ten other products that the most of its customers bought."""
+    return customers.bought_together(_orders(spark, folder))
+
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day, about how many customers ordered in the last 1, 7 and 30 days, from stored daily summaries."""
+    summaries = scratch_path(spark, "daily-customers")
+    write_table(customers.daily_customers(_orders(spark, folder)), summaries)
+    return customers.active_customers(spark.read.parquet(summaries))
+
+
+def standard_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a location with the standard name of its place; also writes the orders with these names."""
+    orders, target = _orders(spark, folder), scratch_path(spark, "standard-locations")
+    write_table(locations.standard_locations(orders), target)
+    standards = spark.read.parquet(target)
+    write_table(locations.with_standard_locations(orders, standards), scratch_path(spark, "orders-with-standard-locations"))
+    return standards
+
+
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Raw status spellings with row counts and whether each is net (repeats kept)."""
     return quality.status_variants(_orders(spark, folder))
@@ -293,6 +314,12 @@ def price_changes_by_instant(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_changes_by_instant(_clean_orders(spark, folder))
 
 
+def order_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order message's price against the price in force for its product at that time."""
+    decoded = messages.decode_orders(_messages(spark, folder), keep=["partition", "offset", "timestamp"])
+    return prices.checked_order_prices(decoded, _orders(spark, folder))
+
+
 def price_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rises and falls of each product's price."""
     return prices.price_change_counts(_clean_orders(spark, folder))
@@ -316,6 +343,11 @@ def brand_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.sales_by_attribute(_clean_orders(spark, folder), _catalogue(spark, folder), "brandname")
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and customers by category, location and month, with all subtotals."""
+    return catalogue.sales_cube(_clean_orders(spark, folder), _catalogue(spark, folder))
+
+
 def orders_missing_product(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered product ids absent from the catalogue."""
     return catalogue.orders_missing_product(_clean_orders(spark, folder), _catalogue(spark, folder))
@@ -326,6 +358,11 @@ def products_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.products_without_orders(_orders(spark, folder), _catalogue(spark, folder))
 
 
+def duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue ids that describe the same product as another id, with the smallest id of their group."""
+    return catalogue.duplicate_products(_catalogue(spark, folder))
+
+
 def catalogue_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue product ids held by more than one record."""
     return catalogue.catalogue_duplicate_ids(_catalogue(spark, folder))
@@ -408,3 +445,9 @@ def encode_activity_messages(spark: SparkSession, folder: str) -> DataFrame:
     return activity.encode_activity_messages(
         activity.location_activity(_decoded_with_time(spark, folder), exact=True)
     )
+
+
+def corrected_location_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Full figures of the published windows that lost late messages."""
+    delayed = messages.decode_orders(read_table(spark, folder, "delayed_messages"), keep=["partition", "offset", "timestamp", "stored_at"])
+    return activity.activity_corrections(delayed)

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import scratch_path
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder`` (one Parquet file or directory per table)."""
@@ -17,6 +19,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the session's checkpoint folder and read back, so that later steps don't recompute it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

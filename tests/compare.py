@@ -12,7 +12,7 @@ import math
 import duckdb
 import pandas as pd
 
-ORDER_TABLES = ["order_rows", "order_messages", "order_files", "product_files", "order_state", "order_updates"]
+ORDER_TABLES = ["order_rows", "order_messages", "order_files", "product_files", "order_state", "order_updates", "delayed_messages"]
 REL_TOL = 1e-9
 ABS_TOL = 1e-9
 

@@ -185,3 +185,16 @@ def test_scan_moves_rows_to_their_segment_once(spark):
     by_window = plan.split("SortMergeJoin")[1].split("Window")[0]
     assert "Exchange" not in by_window  # the join takes the rows where the window left them
     assert "shufflepartitionidpassthrough" in plan
+
+
+def test_running_sums_compute_each_window_once(spark, monkeypatch):
+    from orderlens.operators import sequence
+
+    written = []
+    monkeypatch.setattr(sequence, "_written", lambda df, path, write=sequence._written: written.append(df) or write(df, path))
+    df = spark.createDataFrame(_data(4), "g string, k int, i int, v double")
+    by_k = [F.col("k").asc_nulls_first()]
+    out = sequence.with_running_peers(df, "g", [*by_k, F.col("i")], ["k"], by_k, {"total": F.col("v")}, "position", "rows", 5)
+    plans = [x._jdf.queryExecution().optimizedPlan().toString() for x in (*written, out)]
+    assert [x.count("+- Window") > 0 for x in plans] == [True, True, False]  # the rows, one row per segment, the result
+    assert "repartition" not in plans[2].lower()
