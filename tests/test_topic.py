@@ -63,6 +63,23 @@ def test_queries_of_one_job_have_their_own_consumer_groups(monkeypatch):
     assert len({reader.set["kafka.group.id"] for reader in readers}) == 2
 
 
+def test_enriched_orders_are_published_to_their_own_topic(spark, monkeypatch):
+    published = []
+    monkeypatch.setattr("orderlens.sources.topic.publish_to_kafka", lambda *args: published.append(args))
+    # Made-up orders, the second of which can't be decoded.
+    values = [(0, 1, bytearray(b'{"order_id": "O1", "product_id": "P1", "price": 2.5, "status": "Created"}')), (0, 2, bytearray(b"{"))]
+    topic = spark.createDataFrame(values, "partition int, offset long, value binary")
+    monkeypatch.setattr("orderlens.sources.topic.kafka_stream", lambda *args, **kwargs: topic)
+    catalogue = spark.createDataFrame([("b", "c", "P1", "n"), ("a", None, "P1", "n")], "brandname string, categoryname string, productid string, productname string")
+    jobs.run_enriched_orders_job(spark, "host:9092", catalogue, "/checkpoint")
+    messages, *target = published[0]
+    assert target == ["host:9092", "enriched_orders", "/checkpoint"]
+    first, second = sorted(messages.collect(), key=lambda row: row.value)
+    assert (first.key, json.loads(first.value)) == ("O1", {
+        "partition": 0, "offset": 1, "order_id": "O1", "product_id": "P1", "price": 2.5, "status": "Created", "brandname": "a", "categoryname": "c"})
+    assert second.key is None and json.loads(second.value)["offset"] == 2
+
+
 ECHO = """
 import sys
 from pyspark.sql import SparkSession
