@@ -182,16 +182,15 @@ def location_top_products(orders: DataFrame, top: int = 3) -> DataFrame:
 def return_latency(orders: DataFrame) -> DataFrame:
     """Per product: returned orders with a known placement, and the mean and longest days to return.
 
-    An order's placement is the earliest instant of its placed (net) rows and
-    its return the earliest instant of its returned rows; only orders with both,
-    and a return not before the placement, count.  Both steps are aggregations
-    (per order id, then per product), combined on the map side.
+    An order's placement is the earliest instant of its placed (net) rows of the
+    product and its return the earliest instant of its returned rows of it; only
+    orders with both, and a return not before the placement, count.  Both steps
+    are aggregations (per order id and product, then per product), combined on the map side.
     """
     instant = order_instant("order_date")
-    per_order = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    per_order = orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "product_id").agg(
         F.min(F.when(is_net("status"), instant)).alias("_placed"),
         F.min(F.when(is_returned("status"), instant)).alias("_returned"),
-        F.max("product_id").alias("product_id"),
     )
     days = (F.unix_micros(F.col("_returned")) - F.unix_micros(F.col("_placed"))).cast("double") / F.lit(86400e6)
     returned = per_order.where(

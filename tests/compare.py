@@ -17,11 +17,15 @@ REL_TOL = 1e-9
 ABS_TOL = 1e-9
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str, **views: str) -> pd.DataFrame:
+    """What ``sql`` gives over the folder's tables; ``views`` state other tables, in place of some of these."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ORDER_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, view in views.items():
+        con.execute(f"CREATE TABLE {name}_made AS {view}")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_made")
     return con.execute(sql).df()
 
 

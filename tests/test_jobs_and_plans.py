@@ -7,12 +7,14 @@ import subprocess
 import sys
 
 import pytest
+from compare import diff, duckdb_result
 from pyspark.sql import functions as F
 
 from orderlens.datasets import JobSettings
 from orderlens.operators import activity, catalogue, dedup, messages, prices, sales, stats
 from orderlens.plans import queries
 from orderlens.plans.batch_job import read_outputs, run_batch_job
+from orderlens.plans.result_sql import result_sql
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -35,16 +37,12 @@ def test_batch_job_writes_three_tables(spark, data_dir, scratch):
         target_products_path=os.path.join(scratch, "catalogue"),
     )
     outputs = read_outputs(spark, run_batch_job(spark, paths["orders"], paths["products"], settings))
-    orders = queries.load_orders_json(spark, folder)
-    clean = dedup.dedup_rows(orders)
-    expected_report = sales.product_sales_report(clean)
-    assert outputs["sales_report"].columns == expected_report.columns
-    assert outputs["sales_report"].count() == expected_report.count()
-    assert outputs["sales_report"].select("product_id").exceptAll(expected_report.select("product_id")).count() == 0
-    assert outputs["price_changes"].count() == prices.price_changes(clean).count()
-    assert outputs["products"].count() == catalogue.structure_products(
-        spark.read.parquet(f"{folder}/product_files.parquet")
-    ).count()
+    sql = result_sql()
+    for output, name in (("sales_report", "product_sales_report"), ("price_changes", "price_changes"), ("products", "structure_products")):
+        got = outputs[output].toPandas()
+        expected = duckdb_result(folder, sql[name], order_rows=sql["load_orders_json"])
+        only_spark, only_duck, examples = diff(got, expected[list(got.columns)])
+        assert len(got) and (only_spark, only_duck) == (0, 0), (output, examples)
 
 
 def test_batch_job_single_file_and_format(spark, data_dir, scratch):

@@ -67,13 +67,9 @@ def test_window_key_format_and_null_sellers(spark):
     )
     decoded = messages.decode_orders(msgs, keep=["timestamp"])
     encoded = activity.encode_activity_messages(activity.location_activity(decoded))
-    got = {r.key: r.value for r in encoded.collect() if r.key.startswith("{2024-01-01 00:00:00")}
-    assert got == {
-        "{2024-01-01 00:00:00, 2024-01-01 00:05:00}": '{"seller_count":0,"product_count":1}',
-    } or set(got.values()) == {
-        '{"seller_count":1,"location":"İzmir","product_count":2}',
-        '{"seller_count":0,"product_count":1}',
-    }
+    got = sorted(tuple(r) for r in encoded.collect() if r.key.startswith("{2024-01-01 00:00:00"))
+    window = "{2024-01-01 00:00:00, 2024-01-01 00:05:00}"
+    assert got == [(window, '{"seller_count":0,"product_count":1}'), (window, '{"seller_count":1,"location":"İzmir","product_count":2}')]
     strict = messages.decode_orders_strict(msgs, keep=["timestamp"])
     tumbling = {r.location: r.seller_count for r in activity.tumbling_distinct_sellers(strict).collect()}
     assert tumbling == {"İzmir": 2, None: 1}
