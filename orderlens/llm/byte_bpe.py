@@ -3,8 +3,8 @@
 Texts are split into words where byte-level tokenizers also part them, so that
 each word holds whole pre-tokens.  Documents are taken in blocks: a block's distinct words are exploded with their positions
 in the block's word list and shuffled by word, so that all blocks' copies of a
-word meet and are encoded once; the token ids then go back to the blocks, where
-the documents are put together by position.
+word meet and are encoded once; the token ids then go back to the blocks, packed
+into a few rows, and the documents are put together by position.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^\W\d_]++(?!\d)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 BLOCK_CHARS = 16_000_000
 DOCUMENTS_AT_ONCE = 256
+WORDS_AT_ONCE = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,6 +38,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of up to 32 bits, compressed by byte, since high bytes are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T).tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1).T).view("<u4").ravel()
+
+
+def by_block(found: list[tuple[pa.Array, pa.Array, pa.Array]]) -> pa.RecordBatch:
+    """A row per block with its words' positions, in order, their numbers of tokens, and the tokens."""
+    block, position, ids = (pa.concat_arrays(x) for x in zip(*found))
+    block, position = block.to_numpy(), position.to_numpy()
+    order = np.lexsort((position, block))
+    block, position, ids = block[order], position[order], ids.take(pa.array(order))
+    borders = np.frombuffer(ids.buffers()[1], "<i4", len(ids) + 1, 4 * ids.offset)
+    tokens = np.frombuffer(ids.buffers()[2], "<u4", int(borders[-1]) // 4)
+    ends = np.nonzero(np.concatenate([block[1:] != block[:-1], [True]]))[0] + 1
+    rows = [(packed(np.diff(position[a:b], prepend=0)), packed(np.diff(borders[a : b + 1]) // 4), packed(tokens[borders[a] // 4 : borders[b] // 4]))
+            for a, b in zip([0, *ends[:-1]], ends)]
+    return pa.RecordBatch.from_arrays([pa.array(block[ends - 1]), *(pa.array(x, pa.binary()) for x in zip(*rows))], names=["block", "positions", "counts", "ids"])
+
+
 def numbered() -> dict[str, int]:
     """A dictionary that numbers words in the order in which they are first looked up."""
     known: defaultdict[str, int] = defaultdict()
@@ -93,34 +118,36 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
 
         encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
         last, last_ids = None, b""
+        found, size = [], 0
         for batch in batches:
             coded = batch.column(2).dictionary_encode()
             words = coded.dictionary.to_pylist()
             ids = [last_ids if word == last else np.array(encoding.encode_ordinary(word), "<i4").tobytes() for word in words]
             last, last_ids = words[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(coded.indices)], names=["block", "position", "ids"])
+            found.append((batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(coded.indices)))
+            size += batch.num_rows
+            if size >= WORDS_AT_ONCE:
+                yield by_block(found)
+                found, size = [], 0
+        if found:
+            yield by_block(found)
 
     def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor()
         for block, ids, sizes, positions, _ in blocks(batches):
-            planes = np.ascontiguousarray(positions.view("u1").reshape(-1, 4).T)  # high bytes are mostly zero
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([sizes], pa.list_(pa.int32())),
-                 pa.array([compressor.compress(planes.tobytes())], pa.binary())], names=["block", "ids", "sizes", "positions"])
+                 pa.array([packed(positions)], pa.binary())], names=["block", "ids", "sizes", "positions"])
 
     def assemble(portions: pa.Table, words: pa.Table) -> Iterator[pa.RecordBatch] | pa.Table:
-        order = np.argsort(words["position"].to_numpy())
-        encoded = words["ids"].combine_chunks()
-        encoded = encoded.take(pa.array(order))
-        counts = np.diff(np.frombuffer(encoded.buffers()[1], "<i4", len(encoded) + 1, 4 * encoded.offset)) // 4 if len(encoded) else np.zeros(0, "int64")
-        tokens = np.frombuffer(b"".join(encoded.to_pylist()), "<i4")
-        firsts = np.cumsum(counts) - counts
+        parts = [[unpacked(x) for x in words[name].to_pylist()] for name in ("positions", "counts", "ids")]
+        at, found, tokens = (np.concatenate([np.zeros(0, "<u4"), *x]) for x in ([np.cumsum(x) for x in parts[0]], *parts[1:]))
+        tokens, found = tokens.view("<i4"), found.astype("int64")
+        counts, firsts = np.zeros(len(at), "int64"), np.zeros(len(at), "int64")
+        counts[at], firsts[at] = found, np.cumsum(found) - found
         tables = []
-        for ids, sizes, packed in zip(portions["ids"], portions["sizes"], portions["positions"]):
-            planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), "u1")
-            positions = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-            if len(positions) and int(positions.max()) >= len(order):
+        for ids, sizes, places in zip(portions["ids"], portions["sizes"], portions["positions"].to_pylist()):
+            positions = unpacked(places)
+            if len(positions) and int(positions.max()) >= len(at):
                 raise RuntimeError("the documents changed between two readings; write them to a table first")
             of_word = counts[positions]
             ends = np.cumsum(of_word)
@@ -133,7 +160,7 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
     encoded = (
         texts.mapInArrow(words_of, "block long, position int, word string")
         .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(encode_once, "block long, position int, ids binary")
+        .mapInArrow(encode_once, "block long, positions binary, counts binary, ids binary")
     )
     laid_out = texts.mapInArrow(layouts, f"block long, ids array<{kind}>, sizes array<int>, positions binary")
     return (

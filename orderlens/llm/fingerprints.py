@@ -5,8 +5,7 @@ the sum of these vectors, every number modulo a power of two.  The order of para
 does not matter, and a paragraph is put in or taken out by adding or subtracting
 its own fingerprint.  The first numbers hash the paragraph as a whole and tell
 whether two documents are equal; the others count the set bits in the hashes of
-its word pairs and tell how alike two documents are (up to about four million
-word pairs, when these counts start anew).
+its word pairs and tell how alike two documents are.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from orderlens.llm.columns import computed_once
 
 WHOLE_BITS = 32
-COUNT_BITS = 21
+#: No text has so many word pairs that a count outgrows this.
+COUNT_BITS = 32
 WHOLE_HASHES = 2
-#: Counts that share one sum: 63 in 21 sums, which keeps the generated code small enough to be compiled.
-_FIELDS = range(0, 63, COUNT_BITS)
+#: Two counts share one sum.
+_FIELDS = (0, 32)
 
 
 def _low(number: Column, bits: int) -> Column:
@@ -36,9 +36,9 @@ def fingerprints(documents: DataFrame, text_column: str = "text") -> DataFrame:
     ``fingerprint`` is replaced.
     """
     kept = [c for c in documents.columns if c not in (text_column, "fingerprint")]
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("row"), *kept).alias("others"),
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*(kept or [F.lit(0)])).alias("others"),
                              F.coalesce(text_column, F.lit("")).alias("text"))
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(*[F.xxhash64(x, F.lit(n)).alias(f"h{n}") for n in range(WHOLE_HASHES)]))
+    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(*[F.xxhash64(F.lit(n), x).alias(f"h{n}") for n in range(WHOLE_HASHES)]))
 
     def total(n: int, half: Callable[[Column], Column]) -> Column:
         return F.aggregate("hashes", F.lit(0).cast("long"), lambda sum_, x: _low(sum_ + half(x[f"h{n}"]), WHOLE_BITS))

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import unused
 from orderlens.llm.staging import staged
 
 CAPACITY = 2048
@@ -193,10 +194,12 @@ def pack(pieces: DataFrame, length_column: str = "length", capacity: int = CAPAC
     ``sequence_id`` or ``offset`` are replaced); repeated rows are placed one by
     one.  An empty table gives an empty table.
     """
-    pieces = staged(pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    number = unused("_piece", pieces)
+    pieces = staged(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
     blocks = max(1, -(-pieces.count() // BLOCK_PIECES))
-    sizes = pieces.select("_piece", F.col(length_column).cast("long").alias("_length"),
-                          F.pmod(F.xxhash64("_piece"), F.lit(blocks)).alias("_block"))
+    sizes = pieces.select(F.col(number).alias("_piece"), F.col(length_column).cast("long").alias("_length"),
+                          F.pmod(F.xxhash64(number), F.lit(blocks)).alias("_block"))
 
     def epoch(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in groups:
@@ -241,4 +244,4 @@ def pack(pieces: DataFrame, length_column: str = "length", capacity: int = CAPAC
 
     places = sizes.groupBy("_block").cogroup(best.groupBy("_block")).applyInPandas(
         place, "_piece long, _sequence long, _offset long")
-    return pieces.join(places, "_piece").withColumnsRenamed({"_sequence": "sequence_id", "_offset": "offset"}).drop("_piece")
+    return pieces.join(places.toDF(number, "sequence_id", "offset"), number).drop(number)
