@@ -11,24 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import packing, repeats, secrets, simhash, toxicity
+from orderlens.llm.columns import unused
 from orderlens.llm.queries import tokenizer_file
 from orderlens.llm.staging import staged
 from orderlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the toxicity classifier does not reject."""
+    """The documents that the toxicity classifier does not reject; null and empty texts stay."""
     classifier = toxicity.learn(docs, read_table(spark, folder, "labels"))
-    return toxicity.with_score(docs, classifier, column="_toxic").where("_toxic < 0.5").select(*docs.columns)
+    score = unused("_toxic", docs)
+    return toxicity.with_score(docs, classifier, column=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, one document: the first by id, those without an id last.
 
     Ids may be null or repeated, so each row gets a number in this order, in the
-    new column ``row``, by which the stages tell rows apart.
+    new column ``row``, by which the stages tell rows apart.  An earlier column of this name goes.
     """
-    ordered = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_at").drop("_at")
+    docs = docs.drop("row")
+    at = unused("_at", docs)
+    ordered = docs.withColumn(at, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), at).drop(at)
     numbered = staged(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     found = simhash.near_duplicates(numbered, "row").where("row = component_id").select("row")
     return numbered.join(found, "row", "left_semi").select(*docs.columns, "row")
@@ -36,9 +40,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages that stand in an earlier ``row``; a character that loses a byte goes."""
-    kept = repeats.without_repeats(docs, "row").select("row", F.try_validate_utf8("kept").alias("_kept"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_valid"))
-    text = F.coalesce("_kept", F.replace("_valid", F.lit("�"), F.lit("")))
-    return _with_text(docs.join(kept, "row"), text, docs)
+    shorter = unused("_shorter", docs)
+    valid = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit(""))
+    kept = repeats.without_repeats(docs, "row").select("row", F.coalesce(F.try_validate_utf8("kept"), valid).alias(shorter))
+    return _with_text(docs.join(kept, "row"), F.col(shorter), docs)
 
 
 def mark_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
