@@ -1,8 +1,8 @@
 """Exact search for the vectors with the largest inner products with a query.
 
 Vectors are dealt into shards.  A shard's index holds, for every dimension,
-posting segments: the vectors whose component has one quantised value.  A query
-takes the segments by descending impact on its score.  At any time each vector's
+posting segments: the vectors whose component has one quantised value.  Queries
+take the segments by descending impact on their scores.  At any time each vector's
 score lies between what it has gathered and that plus the most that its missing
 postings can add, so that the vectors that may still be among the best are known
 for certain.  Once these are few, they are scored exactly.
@@ -19,7 +19,8 @@ SCALE = 1024
 LEVELS = 8
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 1024
-CHECKS = 8
+QUERIES_AT_ONCE = 128
+CHECKS = 4
 FEW = 8
 
 
@@ -42,43 +43,48 @@ class ImpactIndex:
     """Posting segments of a shard: by dimension and quantised component, the vectors that have it."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.low, high = vectors.min(axis=0), vectors.max(axis=0)
-        self.step = (high - self.low) // LEVELS + 1
-        self.level = ((vectors - self.low) // self.step).astype("int8")
-        self.order = np.argsort(self.level, axis=0, kind="stable").T
-        counts = np.stack([(self.level == n).sum(axis=0) for n in range(LEVELS)], axis=1)
-        self.ends = np.cumsum(counts, axis=1)
-        self.high = high
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Positions that hold every vector among the query's ``k`` best, ties included."""
+        self.vectors = vectors.astype("f8")
+        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
+        self.step = (self.high - self.low) // LEVELS + 1
+        level = (vectors - self.low) // self.step
+        self.segment = level + np.arange(vectors.shape[1]) * LEVELS
+        self.used = np.bincount(self.segment.ravel(), minlength=vectors.shape[1] * LEVELS) > 0
+
+    def candidates(self, queries: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
+        """Per query, positions that hold every vector among its ``k`` best, ties included.
+
+        The queries take each segment together, in the order of its highest
+        impact on any of them; a query leaves once its candidates are few.
+        """
         size, dimensions = self.vectors.shape
-        if size <= FEW * k:
-            return np.arange(size)
         # A posting's impact is how far it lifts the score over the dimension's least product.
-        least = np.minimum(query * self.low, query * self.high)
+        least = np.minimum(queries * self.low, queries * self.high)
         bottom = self.low[:, None] + np.arange(LEVELS) * self.step[:, None]
         top = np.minimum(bottom + self.step[:, None] - 1, self.high[:, None])
-        impact = np.maximum(query[:, None] * bottom, query[:, None] * top) - least[:, None]
-        impact[self.ends == np.concatenate([np.zeros((dimensions, 1), "int64"), self.ends[:, :-1]], axis=1)] = -1
-        segments = np.argsort(-impact, axis=None, kind="stable")[: int((impact >= 0).sum())]
-        gathered, taken = np.zeros(size, "int64"), np.zeros((dimensions, LEVELS), bool)
-        for part in np.array_split(segments, CHECKS):
-            for segment in part.tolist():
-                dimension, level = divmod(segment, LEVELS)
-                members = self.order[dimension, self.ends[dimension, level - 1] if level else 0 : self.ends[dimension, level]]
-                gathered[members] += query[dimension] * self.vectors[members, dimension] - least[dimension]
-            taken.flat[part] = True
-            missing = np.where(taken, 0, np.maximum(impact, 0)).max(axis=1)  # the most that a dimension still adds
-            open_to = np.zeros(size, "int64")
-            for dimension in np.nonzero(missing)[0]:
-                open_to += np.where(taken[dimension], 0, missing[dimension])[self.level[:, dimension]]
-            bar = np.partition(gathered, size - k)[size - k]
-            possible = np.nonzero(gathered + open_to >= bar)[0]
-            if len(possible) <= FEW * k:
+        impact = np.maximum(queries[:, :, None] * bottom, queries[:, :, None] * top) - least[:, :, None]
+        impact = np.where(self.used, impact.reshape(len(queries), -1), 0).astype("f8")
+        rounding = 1e-12 * (np.abs(queries).astype("f8") @ np.maximum(np.abs(self.low), np.abs(self.high)))
+        found, left = [np.arange(size)] * len(queries), np.nonzero(size > FEW * k)[0]
+        gathered, taken = np.zeros((len(left), size)), np.zeros(dimensions * LEVELS, bool)
+        for part in np.array_split(np.argsort(-impact.max(axis=0, initial=0), kind="stable"), CHECKS):
+            if not len(left):
                 break
-        return possible
+            now = np.zeros_like(taken)
+            now[part] = True
+            taken |= now
+            postings = now[self.segment]
+            gathered += queries[left].astype("f8") @ np.where(postings, self.vectors, 0).T - least[left].astype("f8") @ postings.T.astype("f8")
+            # The most that a dimension still adds to a vector whose posting is missing.
+            missing = np.where(taken, 0, impact[left]).reshape(len(left), dimensions, LEVELS).max(axis=2)
+            most = gathered + missing @ (~taken[self.segment]).T.astype("f8")
+            at = size - k[left]
+            bar = np.partition(gathered, np.unique(at), axis=1)[np.arange(len(left)), at]
+            possible = most >= (bar - 2 * rounding[left])[:, None]
+            done = (possible.sum(axis=1) <= FEW * k[left]) | taken.all()
+            for n in np.nonzero(done)[0]:
+                found[left[n]] = np.nonzero(possible[n])[0]
+            left, gathered = left[~done], gathered[~done]
+        return found
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id",
@@ -108,14 +114,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_
             wide = max(queries_.shape[1], vectors_.shape[1])
             queries_, vectors_ = (np.pad(x, ((0, 0), (0, wide - x.shape[1]))) for x in (queries_, vectors_))
             ids, index = rows["id"].to_numpy(), ImpactIndex(vectors_)
-            for query_id, query in zip(asked["id"].to_numpy(), queries_):
-                own = int((ids == query_id).sum())
-                members = index.candidates(query, min(len(ids), k + own))
-                members = members[ids[members] != query_id]
-                scores = vectors_[members] @ query
-                best = np.lexsort([ids[members], -scores])[:k]
-                for column, values in zip(found, (np.full(len(best), query_id), ids[members][best], scores[best])):
-                    column.append(values)
+            for at in range(0, len(queries_), QUERIES_AT_ONCE):
+                some, some_ids = (x[at : at + QUERIES_AT_ONCE] for x in (queries_, asked["id"].to_numpy()))
+                own = np.array([(ids == query_id).sum() for query_id in some_ids])
+                for query_id, query, members in zip(some_ids, some, index.candidates(some, np.minimum(len(ids), k + own))):
+                    members = members[ids[members] != query_id]
+                    scores = vectors_[members] @ query
+                    best = np.lexsort([ids[members], -scores])[:k]
+                    for column, values in zip(found, (np.full(len(best), query_id), ids[members][best], scores[best])):
+                        column.append(values)
         return pa.table({name: np.concatenate([np.zeros(0, "int64"), *x]) for name, x in zip(("query_id", "id", "score"), found)})
 
     by_shard = (
