@@ -31,8 +31,9 @@ BUCKETS = 1 << 18
 SUGGESTED = 96
 LEAST_TEXTS = 5
 CORRELATED = 0.3
-#: How often a label says toxic of toxic and of other texts.
-LABELS_RIGHT = 0.99, 0.002
+#: How often a label is expected to say toxic of toxic and of other texts, and how much this counts beside what the votes show.
+LABELS_RIGHT = 0.95, 0.01
+EXPECTED_SHARE = 0.2
 #: The stems that vote and that the classifier weighs are those whose number of toxic texts is so many standard deviations from chance.
 TELLING = 9.0
 ROUNDS = 25
@@ -52,6 +53,11 @@ def stems(word: str) -> list[int]:
     return [zlib.crc32(f"{size}{word[:size]}".encode()) % BUCKETS for size in STEMS if len(word) >= size]
 
 
+def features(text: str | None) -> tuple[list[int], list[int]]:
+    """What a text is learnt from: the stems of its distinct words, and 1 or 0 for each of ``PATTERNS``."""
+    return [x for word in sorted(words(text)) for x in stems(word)], [int(bool(x.search(text or ""))) for x in PATTERNS]
+
+
 def beyond_chance(columns: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """Per bucket, how many standard deviations its toxic texts lie above what ``share`` of its texts would be."""
     texts = np.bincount(columns, minlength=BUCKETS)
@@ -59,7 +65,7 @@ def beyond_chance(columns: np.ndarray, toxic: np.ndarray, share: float) -> np.nd
     return np.where(texts >= LEAST_TEXTS, (np.bincount(columns, toxic, BUCKETS) - share * texts) / spread, 0)
 
 
-def vote(rows: np.ndarray, columns: np.ndarray, texts: list[str], labels: np.ndarray) -> np.ndarray:
+def vote(rows: np.ndarray, columns: np.ndarray, by_pattern: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """A column of votes, 0 or 1, per voter, from the ``columns`` (stems) that each of the ``rows`` (texts) has.
 
     Stems suggested by the labels vote beside the fixed voters; the labels come last.
@@ -69,29 +75,31 @@ def vote(rows: np.ndarray, columns: np.ndarray, texts: list[str], labels: np.nda
     voters = sorted({*suggested, *(stems(word)[-1] for word in ABUSIVE)})
     voter = np.full(BUCKETS, -1)
     voter[voters] = np.arange(len(voters))
-    by_stem = np.zeros((len(texts), len(voters)))
+    by_stem = np.zeros((len(labels), len(voters)))
     votes = voter[columns] >= 0
     by_stem[rows[votes], voter[columns[votes]]] = 1
-    by_pattern = np.array([[bool(x.search(text)) for x in PATTERNS] for text in texts], "f8")
     return np.column_stack([by_stem, by_pattern, labels > 0])
 
 
 def posterior_labels(votes: np.ndarray) -> np.ndarray:
     """The probability of each text being toxic, by a label model fitted to the votes; it starts from the last voter's.
 
-    The model holds how often each voter votes on toxic and on other texts.  All
-    but the last vote for toxic or abstain.
+    The model estimates how often each voter votes on toxic and on other texts,
+    the last one's rates from a first guess.  All but the last vote for toxic
+    or abstain, which says nothing.
     Voters that still move together once the label is known share one weight.
     """
-    probability, share = np.where(votes[:, -1] > 0, 0.95, 0.01), min(max(votes[:, -1].mean(), 0.001), 0.999)
+    probability, share = np.where(votes[:, -1] > 0, 0.9, 0.03), min(max(votes[:, -1].mean(), 0.001), 0.999)
     for _ in range(ROUNDS):
         on_toxic = (probability @ votes + 0.1) / (probability.sum() + 1)
         on_other = ((1 - probability) @ votes + 0.01) / ((1 - probability).sum() + 1)
+        for rates, guess in zip((on_toxic, on_other), LABELS_RIGHT):
+            rates[-1] = (rates[-1] + EXPECTED_SHARE * guess) / (1 + EXPECTED_SHARE)
         expected = np.outer(probability, on_toxic) + np.outer(1 - probability, on_other)
         rest = votes - expected
         spread = np.sqrt((rest * rest).sum(axis=0)) + 1e-9
         weight = 1 / np.maximum(1, (np.abs(rest.T @ rest / np.outer(spread, spread)) > CORRELATED).sum(axis=0))
-        weight[-1], on_toxic[-1], on_other[-1] = 1, *LABELS_RIGHT  # the labels hold the meaning of "toxic" in place
+        weight[-1] = 1  # the labels hold the meaning of "toxic" in place
         yes, no = np.log(on_toxic / on_other), np.log((1 - on_toxic) / (1 - on_other))
         odds = np.log(share / (1 - share)) + votes @ (yes * weight) + (1 - votes[:, -1]) * no[-1]
         probability = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -117,13 +125,13 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit(texts: list[str], labels: np.ndarray) -> Classifier:
-    """A classifier trained on the posterior labels of the texts."""
-    if not len(texts):
+def fit(found: list[tuple[list[int], list[int]]], labels: np.ndarray) -> Classifier:
+    """A classifier trained on the posterior labels of texts, given by their ``features``."""
+    if not found:
         return Classifier(np.zeros(BUCKETS, "f4"), -3.0)
-    listed = [np.array([x for word in sorted(words(text)) for x in stems(word)], "i4") for text in texts]
+    listed, by_pattern = [np.array(x, "i4") for x, _ in found], np.array([x for _, x in found], "f8")
     rows, columns = np.repeat(np.arange(len(listed), dtype="i4"), [len(x) for x in listed]), np.concatenate(listed)
-    target = posterior_labels(vote(rows, columns, texts, labels))
+    target = posterior_labels(vote(rows, columns, by_pattern, labels))
     telling = (np.abs(beyond_chance(columns, target[rows], float(target.mean()))) > TELLING)[columns]
     rows, columns = rows[telling], columns[telling]
     weights, bias, seen, seen_bias = np.zeros(BUCKETS), -3.0, np.full(BUCKETS, 1e-6), 1e-6
@@ -150,9 +158,19 @@ def learn(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     """
     labelled = labels.select(id_column, F.col(label_column).alias("_label")).dropna().where(~held_out(id_column))
     picked = labelled.orderBy(F.xxhash64(id_column), "_label").limit(SAMPLE_ROWS)
-    rows = documents.select(id_column, F.coalesce(text_column, F.lit("")).alias("_text")).join(F.broadcast(picked), id_column)
-    sample = rows.select(id_column, "_text", "_label").toArrow().sort_by([(id_column, "ascending"), ("_text", "ascending")])
-    return fit(sample["_text"].to_pylist(), (sample["_label"].to_numpy() > 0).astype("i8"))
+    rows = documents.select(id_column, F.col(text_column).alias("_text")).join(F.broadcast(picked), id_column)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [features(text) for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.int32())), batch.column(1)],
+                names=["stems", "patterns", "toxic"])
+
+    sample = rows.select("_text", (F.col("_label") > 0).cast("int").alias("_label")).mapInArrow(
+        described, "stems array<int>, patterns array<int>, toxic int").toArrow()
+    found = sorted(zip(*(sample[x].to_pylist() for x in ("stems", "patterns", "toxic"))))
+    return fit([(x, y) for x, y, _ in found], np.array([label for *_, label in found], "i8"))
 
 
 def with_score(documents: DataFrame, classifier: Classifier, text_column: str = "text", column: str = "score") -> DataFrame:
