@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,27 +81,49 @@ def is_url_safe_key(string: str) -> bool:
     return close and any(True for _ in random_spans(string, URL_SAFE_BITS))
 
 
+class Covered:
+    """Spans found so far, none of which lies in another; tells whether one of them covers a stretch."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if not self.ends or end > self.ends[-1]:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def __call__(self, start: int, end: int) -> bool:
+        at = bisect_right(self.starts, start)
+        return at > 0 and self.ends[at - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        """Take in a span that none covers; those that it covers go."""
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first : max(first, last)] = [start]
+        self.ends[first : max(first, last)] = [end]
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, by start and then by kind in the order of ``KINDS``."""
     spans = [(*m.span(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     spans += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEXADECIMAL.finditer(text)]
-    named = list(spans)
+    inside = Covered(spans)
     for candidate in CANDIDATE.finditer(text):
         string = candidate[0]
         if ALLOWED.search(string) or string.isalpha():
             continue
         for run in URL_SAFE.finditer(string):
             start, end = (x + candidate.start() for x in run.span())
-            if is_url_safe_key(run[0]) and not any(a <= start and end <= b for a, b, _ in named):
-                named.append((start, end, "random_url_safe"))
-                spans.append(named[-1])
+            if is_url_safe_key(run[0]) and not inside(start, end):
+                inside.add(start, end)
+                spans.append((start, end, "random_url_safe"))
         for kind, (of_class, least_bits) in CLASSES.items():
             for run in of_class.finditer(string):
                 for start, end in random_spans(run[0], least_bits):
                     start, end = (x + candidate.start() + run.start() for x in (start, end))
-                    if not any(a <= start and end <= b for a, b, _ in named):
-                        named.append((start, end, kind))
+                    if not inside(start, end):
+                        inside.add(start, end)
                         spans.append((start, end, kind))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
