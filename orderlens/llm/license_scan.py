@@ -31,6 +31,19 @@ NOTICES = [
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
     ("licensed under a creative commons attribution license", "cc-by"),
+    ("you may not use this file except in compliance with the license you may obtain a copy of the license at "
+     "http www apache org licenses license 2 0", "apache-2.0"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+     "license as published by the free software foundation", "gpl"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
+    # The whole terms, found also where their first sentence was edited.
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the "
+     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+     "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+     "and this permission notice shall be included in all copies or substantial portions of the software", "mit"),
 ]
 #: Short notices: their words, label, and the word with which the licence's name starts.
 SHORT_NOTICES = [
@@ -50,6 +63,8 @@ LEAST_FOUND = 0.8
 #: Word pairs that a word which differs takes from a short notice.
 MOST_MISSING = 2
 NEAR_DIAGONALS = 3
+#: Word pairs of a notice that one number's bits stand for; longer notices take several numbers.
+BITS = 64
 
 
 def words(text: Column) -> Column:
@@ -91,6 +106,8 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     Labels are arrays in order, without repeats.  Null and empty texts have no
     words and no places; repeated rows each give a row.
     """
+    numbers = [f"found_{n}" for n in range(-(-max(len(text.split()) - 1 for text, *_ in (*PHRASES, *NOTICES, *SHORT_NOTICES)) // BITS))]
+    n_found = sum((F.bit_count(x) for x in numbers[1:]), F.bit_count(numbers[0]))
     row = Window.partitionBy("row", "notice").orderBy("diagonal")
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = computed_once(texts, ["row", "id"], words=words(F.col("text")))
@@ -106,19 +123,20 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
         pairs.join(notices, same, "left")
         .where("notice is not null or position is null or position = 0")  # the first word keeps documents without votes
         .groupBy("row", "id", "n_words", "notice", "label", "exact", "name", "under", "pairs", (F.col("position") - F.col("at")).cast("long").alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"))
+        .agg(*[F.bit_or(F.expr(f"if(at div {BITS} = {n}, shiftleft(1L, at % {BITS}), 0L)")).alias(x) for n, x in enumerate(numbers)])
     )
-    whole = F.bit_count("found") == F.col("pairs")
+    whole = n_found == F.col("pairs")
     places = (
         votes.withColumn("apart", (F.col("diagonal") - F.lag("diagonal").over(row) > NEAR_DIAGONALS).cast("int"))
         .withColumn("place", F.sum("apart").over(row))
         .groupBy("row", "id", "n_words", "notice", "label", "exact", "name", "under", "pairs", "place")
-        .agg(F.bit_or("found").alias("found"), (F.bit_count(F.bit_or("found")) / F.col("pairs")).alias("share"), F.count_if(whole).alias("wholes"),
+        .agg(*[F.bit_or(x).alias(x) for x in numbers], F.count_if(whole).alias("wholes"),
              F.min(F.when(whole, F.col("diagonal"))).alias("first"), F.max(F.when(whole, F.col("diagonal"))).alias("last"))
+        .withColumn("share", n_found / F.col("pairs"))
     )
     base = F.col("exact") & (F.col("wholes") > 0)
-    named = (F.col("found").bitwiseAND(F.col("name")) != 0) & (F.col("found").bitwiseAND(F.col("under")) != 0)
-    nearly = named & (F.col("pairs") - F.bit_count("found") <= MOST_MISSING)
+    named = (F.col("found_0").bitwiseAND(F.col("name")) != 0) & (F.col("found_0").bitwiseAND(F.col("under")) != 0)
+    nearly = named & (F.col("pairs") - n_found <= MOST_MISSING)
     verified = base | (~F.col("exact") & ((F.col("share") >= LEAST_FOUND) | nearly))
 
     def labels(where: Column) -> Column:
