@@ -60,6 +60,18 @@ def default_segments(df: DataFrame) -> int:
     return max(width, wanted, 1)
 
 
+def spread(df: DataFrame, keys: list[str], target_bytes: int = 16 * 1024 * 1024, most: int = 2000) -> DataFrame:
+    """The rows hash-partitioned on ``keys``, in partitions of about ``target_bytes`` by Catalyst's estimate.
+
+    A table that fits the session's shuffle width, or whose size is unknown, is left to
+    Spark, which joins small partitions.
+    """
+    size = _estimated_bytes(df)
+    wanted = min(-(-size // target_bytes), most) if size <= KNOWN_BYTES else 0
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(wanted, *keys) if wanted > width else df.repartition(*keys)
+
+
 def _tagged(df: DataFrame, group: str, order: list[Column], segments: int) -> DataFrame:
     """The rows, range-partitioned on ``(group, order...)``, with the segment of each."""
     ranged = df.repartitionByRange(segments, F.col(group).asc_nulls_first(), *order)
