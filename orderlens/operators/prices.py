@@ -81,9 +81,16 @@ def price_changes(
     return changed.select("product_id", "order_date", "change", "price")
 
 
-def price_changes_by_instant(orders: DataFrame, labels: tuple[str, str] = CHANGE_LABELS, segments: int | None = None) -> DataFrame:
-    """Price-change log ordered by the instant each date denotes; unparsable and NULL dates first."""
-    return price_changes(orders, labels, order_instant("order_date"), segments)
+def price_changes_by_instant(
+    orders: DataFrame, labels: tuple[str, str] = CHANGE_LABELS, segments: int | None = None, distinct: bool = False
+) -> DataFrame:
+    """Price-change log ordered by the instant each date denotes; unparsable and NULL dates first.
+
+    With ``distinct`` repeated rows count once, which costs no shuffle beside that of the ordered scan.
+    """
+    timed, instant = orders.withColumn("_instant", order_instant("order_date")), F.col("_instant")
+    segmented = segment(timed, "product_id", price_order(instant, orders.columns), segments, distinct=distinct)
+    return price_changes(timed, labels, instant, segmented=segmented)
 
 
 def price_change_counts(orders: DataFrame, order_key: Column | None = None, segments: int | None = None) -> DataFrame:

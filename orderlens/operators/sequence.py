@@ -89,16 +89,20 @@ def segment(
     order: list[Column],
     segments: int | None = None,
     path: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Range-partition rows on ``(group, order...)``, tag each with its segment and write them once.
 
+    With ``distinct`` rows that are equal in every column are written once.  They have the
+    same place in the order and so meet in a segment, without a shuffle of their own.
+
     Returns the written table (the rows plus a ``_seg`` column).  Pass it as
     ``segmented`` to the scans below to run several scans, or other analyses,
     over one written copy; ``path`` chooses where it is written (a new folder
     under the checkpoint folder by default).
     """
     tagged = _tagged(df, group, order, segments or default_segments(df))
-    return _written(tagged, path or scratch_path(df.sparkSession, "segments"))
+    return _written(tagged.dropDuplicates() if distinct else tagged, path or scratch_path(df.sparkSession, "segments"))
 
 
 def _placed(table: DataFrame) -> tuple[DataFrame, int]:

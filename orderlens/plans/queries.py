@@ -311,7 +311,7 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_changes_by_instant(spark: SparkSession, folder: str) -> DataFrame:
     """Price-change log ordered by the instant each date denotes."""
-    return prices.price_changes_by_instant(_clean_orders(spark, folder))
+    return prices.price_changes_by_instant(_orders(spark, folder), distinct=True)
 
 
 def order_price_check(spark: SparkSession, folder: str) -> DataFrame:
