@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.datasets import ORDER_COLUMNS
 from orderlens.functions.orders import order_instant
 from orderlens.operators.sequence import segment, with_previous, with_running
+from orderlens.sources.tables import staged
 
 # Labels of a price change: (rise, fall).  The rise label is spelled 'rice'.
 CHANGE_LABELS = ("rice", "fall")
@@ -111,12 +112,20 @@ def checked_order_prices(decoded: DataFrame, history: DataFrame, segments: int |
     are put in one order, and a running maximum over the history hands each
     message its latest order.  This scan splits a product with very many orders over tasks, which a
     join on the product could not.
+
+    A history is usually much longer than the time that the messages span.  Of the orders up to
+    the first message only each product's latest can be in force, and of those after the
+    last message none, so the others are not put in order.
     """
-    instant = order_instant("order_date")
-    priced = history.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & instant.isNotNull())
-    known = priced.select("product_id", instant.alias("at"), F.struct(instant.alias("since"), "order_id", F.col("price").alias("price")).alias("known"))
     asked = decoded.where("product_id is not null").select("product_id", F.col("timestamp").alias("at"), "partition", "offset", "price")
-    events = known.unionByName(asked, allowMissingColumns=True)
+    asked = staged(asked, "asked-prices")
+    first, last = [F.timestamp_micros(F.lit(time).cast("long")) for time in asked.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()]
+    # In an array, so that the date is not parsed again for each use.
+    priced = history.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()).select(
+        "product_id", "order_id", "price", F.explode(F.array(order_instant("order_date"))).alias("since"))
+    latest = priced.where(F.col("since") <= last).groupBy("product_id", F.when(F.col("since") > first, F.col("since")).alias("after_first")).agg(
+        F.max(F.struct("since", "order_id", "price")).alias("known"))
+    events = latest.select("product_id", F.col("known.since").alias("at"), "known").unionByName(asked, allowMissingColumns=True)
     # At one instant the history, without a partition, comes first.
     scanned = with_running(events, "product_id", [F.col(c).asc_nulls_first() for c in ("at", "partition", "offset")],
                            {"in_force": ("max", F.col("known"))}, segments=segments)
