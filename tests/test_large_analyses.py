@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import os
 
 from orderlens.datasets import ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.operators import catalogue, messages, prices
+from orderlens.streaming import jobs
 
 MESSAGES = "partition int, offset long, timestamp timestamp, value binary"
 
@@ -66,3 +68,16 @@ def test_only_orders_that_can_be_in_force_are_put_in_order(spark, monkeypatch):
     found = prices.checked_order_prices(decoded, spark.createDataFrame(history, ORDER_SCHEMA)).orderBy("offset").collect()
     assert [(r.known_price, r.known_since) for r in found] == [(99.0, at(10)), (12.0, at(12)), (None, None), (None, None)]
     assert ordered == [len(asked) + 3]  # the orders of 10, 11 and 12 o'clock
+
+
+def test_sessions_need_no_other_state_to_tell_copies(spark, scratch):
+    copy = {"customer_id": "C1", "order_id": "O1", "order_date": "2025-03-01T00:00:00Z", "price": 0.0, "status": "Created"}
+    later = copy | {"order_date": "2025-03-02T00:00:00Z", "status": "Cancelled"}
+    values = [copy, copy, copy | {"price": -0.0}, copy | {"price": 3.0}, copy | {"order_id": None, "price": 4.0}, later]
+    source = os.path.join(scratch, "in")
+    spark.createDataFrame([(0, n, None, json.dumps(x).encode()) for n, x in enumerate(values)], MESSAGES).write.parquet(source)
+    sessions = jobs.buying_sessions_plan(spark.readStream.schema(MESSAGES).parquet(source))
+    query = jobs.run_to_files(sessions, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    assert [len(progress.stateOperators) for progress in query.recentProgress[:1]] == [1]
+    assert [(r.orders, r.order_value) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()] == [(1, 7.0)]
