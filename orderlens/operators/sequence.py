@@ -37,8 +37,8 @@ _IDX = "_idx"
 _PREV = "_prev"
 
 
-# Aim for segments of about this many bytes (Catalyst's estimate of the input).
-TARGET_SEGMENT_BYTES = 256 * 1024 * 1024
+# Aim for segments of about this many bytes (Catalyst's estimate of the input), since a task sorts a whole segment.
+TARGET_SEGMENT_BYTES = 32 * 1024 * 1024
 # Catalyst's estimates beyond this (for joins, and for sources without statistics) say
 # nothing about the size; rows are then counted, so many for a segment.
 KNOWN_BYTES = 1 << 50
@@ -269,22 +269,22 @@ def with_running_peers(
     one = F.lit(1)
     by_group = Window.partitionBy(_SEG, group)
     ranged = by_group.orderBy(*peer_order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    peers = Window.partitionBy(_SEG, group, *peer_columns)
     tasks = segments or default_segments(df)
     scanned = _tagged(df, group, order, tasks).repartitionById(tasks, F.col(_SEG)).select(
         "*",
         F.row_number().over(by_group.orderBy(*order)).alias(_IDX),
         *[F.sum(clean[n]).over(ranged).alias(f"_loc_{n}") for n in names],
-        *[F.sum(clean[n]).over(peers).alias(f"_peer_{n}") for n in names],
         F.count(one).over(by_group).alias("_loc_group_rows"),
     )
     local = _written(scanned, scratch_path(spark, "running-sums"))
     key = F.struct(*[F.col(c) for c in peer_columns])
 
     own = [F.col(group).alias("g"), F.col(_IDX).alias("i"), F.col("_loc_group_rows").alias("group_rows")]
-    ends = local.groupBy(_SEG).agg(
+    # Only a group's first and last rows can be a segment's.  The running sum of the first is the sum of its peers there.
+    at_end = F.col(_IDX).isin(1, F.col("_loc_group_rows"))
+    ends = local.where(at_end).groupBy(_SEG).agg(
         F.max(F.struct(*own, *[F.col(f"_loc_{n}").alias(n) for n in names])).alias("last"),
-        F.min(F.struct(*own, key.alias("k"), *[F.col(f"_peer_{n}").alias(n) for n in names])).alias("first"),
+        F.min(F.struct(*own, key.alias("k"), *[F.col(f"_loc_{n}").alias(n) for n in names])).alias("first"),
     )
     in_order = Window.orderBy(_SEG)
     running = Window.unboundedPreceding, Window.currentRow
@@ -315,5 +315,5 @@ def with_running_peers(
     if group_count:
         later_rows = F.when(same_group, F.col("_next.group_rows")).otherwise(F.lit(0))
         out = out.withColumn(group_count, F.col("_loc_group_rows") + earlier_rows + later_rows)
-    drop = [_SEG, _IDX, _PREV, "_next", "_loc_group_rows", *[f"_loc_{n}" for n in names], *[f"_peer_{n}" for n in names]]
+    drop = [_SEG, _IDX, _PREV, "_next", "_loc_group_rows", *[f"_loc_{n}" for n in names]]
     return out.drop(*drop)

@@ -198,3 +198,16 @@ def test_running_sums_compute_each_window_once(spark, monkeypatch):
     plans = [x._jdf.queryExecution().optimizedPlan().toString() for x in (*written, out)]
     assert [x.count("+- Window") > 0 for x in plans] == [True, True, False]  # the rows, one row per segment, the result
     assert "repartition" not in plans[2].lower()
+
+
+def test_running_sums_sort_the_rows_once(spark, monkeypatch):
+    from orderlens.operators import sequence
+
+    plans, written = [], sequence._written
+    monkeypatch.setattr(
+        sequence, "_written", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, path))
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, 4.0), ("b", 2, None)], "g string, k int, v double")
+    newest = [F.col("k").desc()]
+    out = sequence.with_running_peers(df, "g", [*newest, F.col("v")], ["k"], newest, {"total": F.col("v")}, segments=3)
+    assert sorted((r.g, r.k, r.total) for r in out.collect()) == [("a", 1, 7.0), ("a", 1, 7.0), ("a", 2, 4.0), ("b", 2, 0.0)]
+    assert plans[0].count("Sort [") == 1
